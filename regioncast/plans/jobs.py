@@ -200,3 +200,12 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         {"raw": raw, "cleaned": cleaned, "series": demand, "features": rows},
         splits,
     )
+
+
+# ---- models -----------------------------------------------------------------------------------
+
+def resolve_tree_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region 0-29, its boosted-tree settings from the tuning results, or the fixed defaults."""
+    from regioncast.operators.boosting import resolve_params
+
+    return resolve_params(fc.table(spark, data_dir, "tuning_results"))
