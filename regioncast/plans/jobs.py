@@ -209,3 +209,274 @@ def resolve_tree_params(spark: SparkSession, data_dir: str) -> DataFrame:
     from regioncast.operators.boosting import resolve_params
 
     return resolve_params(fc.table(spark, data_dir, "tuning_results"))
+
+
+def _trained(spark: SparkSession, data_dir: str, model_dir: str, causal: bool = False):
+    """(splits, summary) after training both models of every eligible region into ``model_dir``."""
+    from regioncast.operators.boosting import resolve_params
+    from regioncast.plans.training import train_models
+    from regioncast.session import cut_lineage
+
+    splits = fc.features_for(spark, data_dir, causal=causal)
+    params = resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    summary = cut_lineage(train_models(splits, params, model_dir))
+    return splits, summary, params
+
+
+def fit_seasonal_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the hourly seasonal model of every eligible region, save it, and give its in-sample fit."""
+    from regioncast.operators import seasonal
+    from regioncast.plans.training import seasonal_history
+    from regioncast.sources.models import load_model_table
+
+    model_dir = model_dir or new_work_dir(spark, "models")
+    history = seasonal_history(fc.features_for(spark, data_dir))
+    save_model_table(seasonal.fit_seasonal(history), model_dir, "prophet")
+    models = load_model_table(spark, model_dir, "prophet")
+    return seasonal.forecast(history, models, ds="ds", out="yhat", how="inner").select("region", "ds", "y", "yhat")
+
+
+def seasonal_hourly_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every train and test row of the eligible regions with its hour's seasonal forecast."""
+    from regioncast.operators import seasonal
+    from regioncast.plans.training import seasonal_history, with_trend
+    from regioncast.sources.models import load_model_table
+
+    model_dir = model_dir or new_work_dir(spark, "models")
+    splits = fc.features_for(spark, data_dir)
+    save_model_table(seasonal.fit_seasonal(seasonal_history(splits)), model_dir, "prophet")
+    models = load_model_table(spark, model_dir, "prophet")
+    rows = splits.join(F.broadcast(models.select("region")), "region", "left_semi")
+    return with_trend(rows, models).select(TS, "region", "split", "prophet_trend")
+
+
+def fit_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save the boosted trees of every eligible region: trees, rows fitted, in-sample MAPE."""
+    from regioncast.plans.training import fit_summary
+
+    model_dir = model_dir or new_work_dir(spark, "models")
+    _, summary, params = _trained(spark, data_dir, model_dir)
+    return fit_summary(spark, summary, params, model_dir)
+
+
+def score_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every scored test row with the prediction of its region's saved trees."""
+    from regioncast.plans.training import test_predictions
+
+    model_dir = model_dir or new_work_dir(spark, "models")
+    splits, _, _ = _trained(spark, data_dir, model_dir)
+    return test_predictions(splits, model_dir).select(TS, "region", "total_pickups", "prediction")
+
+
+def train_region_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit and save both models of every region with train and test rows: rows fitted and in-sample MAPE per kind."""
+    model_dir = model_dir or new_work_dir(spark, "models")
+    _, summary, _ = _trained(spark, data_dir, model_dir)
+    return summary
+
+
+def evaluate_region_models(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Test-month MAPE per region from the saved models, ranked best first; writes the metrics table."""
+    from regioncast.plans.training import evaluate_models
+
+    model_dir = model_dir or new_work_dir(spark, "models")
+    out_dir = out_dir or new_work_dir(spark, "metrics")
+    splits, _, _ = _trained(spark, data_dir, model_dir)
+    result = evaluate_models(splits, model_dir)
+    result.orderBy("mape", "region").coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    return spark.read.schema("region int, mape double, rank int").option("header", True).csv(out_dir)
+
+
+def macro_mape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unweighted mean of the per-region test MAPE, with the best and worst regions."""
+    from regioncast.operators.metrics import macro_mape as summarise
+
+    return summarise(evaluate_region_models(spark, data_dir))
+
+
+def causal_forecast_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train and evaluate on the leakage-free features; models are saved apart from the leaky ones."""
+    from regioncast.plans.training import evaluate_models
+
+    model_dir = model_dir or new_work_dir(spark, "causal_models")
+    splits, _, _ = _trained(spark, data_dir, model_dir, causal=True)
+    return evaluate_models(splits, model_dir)
+
+
+# ---- catalogue --------------------------------------------------------------------------------
+
+def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered name, its latest version and the run that registered it."""
+    from regioncast.operators.catalog import latest_versions
+
+    return latest_versions(fc.table(spark, data_dir, "model_registry"))
+
+
+def region_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, the latest seasonal and tree model entries, paired on the region."""
+    from regioncast.operators.catalog import latest_versions, model_pairs
+
+    return model_pairs(latest_versions(fc.table(spark, data_dir, "model_registry")))
+
+
+def register_region_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Train, then append each region's two new models to the catalogue; returns the appended rows."""
+    import uuid
+
+    from regioncast.operators.catalog import incomplete_regions, registration_rows
+    from regioncast.sources.catalog_store import CatalogStore
+
+    work_dir = work_dir or new_work_dir(spark, "registry")
+    model_dir = f"{work_dir}/models"
+    _, summary, _ = _trained(spark, data_dir, model_dir)
+    missing = incomplete_regions(summary).count()
+    if missing:
+        print(f"regions lacking a model kind, not registered: {missing}")
+    store = CatalogStore(spark, f"{work_dir}/catalog", seed=fc.table(spark, data_dir, "model_registry"))
+    batch = uuid.uuid4().hex
+    rows = registration_rows(store.read(), summary, {"prophet": f"{model_dir}/prophet", "xgboost": f"{model_dir}/xgboost"}, batch)
+    store.append(rows, batch)
+    return store.batch(batch)
+
+
+def log_preprocessors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Record the scaler and centre tables in the catalogue as unversioned artifacts."""
+    import uuid
+
+    from regioncast.operators.catalog import preprocessor_rows
+    from regioncast.sources.catalog_store import CatalogStore
+
+    work_dir = work_dir or new_work_dir(spark, "registry")
+    centres, scaler = fc.saved_regions(spark, data_dir)
+    for name, df in (("coord_scaler", scaler), ("region_centers", centres)):
+        if df.limit(1).count() == 0:
+            raise ValueError(f"{name} is empty; nothing is logged")
+    save_model_table(scaler, f"{work_dir}/artifacts", "scaler")
+    save_model_table(centres, f"{work_dir}/artifacts", "kmeans")
+    store = CatalogStore(spark, f"{work_dir}/catalog", seed=fc.table(spark, data_dir, "model_registry"))
+    batch = uuid.uuid4().hex
+    rows = preprocessor_rows(spark, {"scaler": f"{work_dir}/artifacts/scaler", "kmeans": f"{work_dir}/artifacts/kmeans"}, batch)
+    store.append(rows, batch)
+    return store.batch(batch)
+
+
+# ---- whole-series jobs ------------------------------------------------------------------------
+
+def extract_region_series(spark: SparkSession, data_dir: str, work_dir: str | None = None, k: int = config.N_REGIONS, seed: int = config.SEED) -> DataFrame:
+    """Fit scaler and k regions on the cleaned trips, then build the smoothed regional series.
+
+    Saves the scaler and centre model tables under ``work_dir/models`` and writes the series as a
+    text stage table ordered by time (``work_dir/series``); returns the series read back.
+    """
+    work_dir = work_dir or new_work_dir(spark, "extract")
+    trips = fc.cleaned_trips(spark, data_dir)
+    save_model_table(regions.fit_scaler(trips), f"{work_dir}/models", "scaler")
+    scaler = spark.read.parquet(f"{work_dir}/models/scaler")
+    save_model_table(regions.fit_regions(trips, scaler, k=k, seed=seed), f"{work_dir}/models", "kmeans")
+    centres = spark.read.parquet(f"{work_dir}/models/kmeans")
+    smoothed, _ = fc.smoothed_series(fc.demand_from_assigned(regions.assign_regions(trips, centres, scaler)))
+    tables.write_stage_csv(smoothed.select(TS, "region", "total_pickups", "avg_pickups"), f"{work_dir}/series", order_by=[TS, "region"])
+    return tables.read_stage_csv(spark, f"{work_dir}/series", SERIES_SCHEMA)
+
+
+def monthly_incremental_series(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge every monthly file, in name order, into stored bucket counts; return the demand series."""
+    from regioncast.plans import incremental
+
+    table_dir = table_dir or new_work_dir(spark, "incremental_counts")
+    trips_path = f"{data_dir.rstrip('/')}/trips.parquet"
+    centres, scaler = fc.saved_regions(spark, data_dir)
+    incremental.merge_files(spark, trips_path, incremental.source_files(spark, trips_path), centres, scaler, table_dir)
+    return incremental.demand_from_counts(tables.read_published(spark, table_dir))
+
+
+def stage_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the series, train and test tables as text and read them back by header with declared schemas."""
+    out_dir = out_dir or new_work_dir(spark, "stage_text")
+    demand = fc.demand_series(spark, data_dir)
+    smoothed, _ = fc.smoothed_series(demand)
+    splits = fc.feature_splits(smoothed)
+    tables.write_stage_csv(smoothed.select(TS, "region", "total_pickups", "avg_pickups"), f"{out_dir}/series")
+    for name in ("train", "test"):
+        tables.write_stage_csv(splits.where(F.col("split") == name), f"{out_dir}/{name}")
+    tables.read_stage_csv(spark, f"{out_dir}/series", SERIES_SCHEMA)
+    train = tables.read_stage_csv(spark, f"{out_dir}/train", FEATURE_SCHEMA)
+    test = tables.read_stage_csv(spark, f"{out_dir}/test", FEATURE_SCHEMA)
+    return train.unionByName(test)
+
+
+def model_table_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Save every fitted model kind as table rows, reload it, and compare the outputs of both copies.
+
+    One row per region and kind (region null for the scaler and the clusterer): the number of
+    inputs scored and the largest absolute difference between original and reloaded outputs.
+    """
+    from regioncast.operators import boosting, seasonal
+    from regioncast.plans import training
+    from regioncast.session import cut_lineage
+    from regioncast.sources.models import load_model_table
+
+    work_dir = work_dir or new_work_dir(spark, "roundtrip")
+    trips = cut_lineage(fc.cleaned_trips(spark, data_dir))
+
+    # scaler and clusterer, fitted here and held as checkpointed originals
+    scaler = cut_lineage(regions.fit_scaler(trips))
+    centres = cut_lineage(regions.fit_regions(trips, scaler))
+    save_model_table(scaler, f"{work_dir}/saved", "scaler")
+    save_model_table(centres, f"{work_dir}/saved", "kmeans")
+    scaler2 = load_model_table(spark, f"{work_dir}/saved", "scaler")
+    centres2 = load_model_table(spark, f"{work_dir}/saved", "kmeans")
+    z1 = regions.standardized(trips, scaler).select("z_lon", "z_lat")
+    z2 = regions.standardized(trips, scaler2).select(F.col("z_lon").alias("z_lon2"), F.col("z_lat").alias("z_lat2"))
+    scaler_diff = z1.withColumn("i", F.monotonically_increasing_id()).join(
+        z2.withColumn("i", F.monotonically_increasing_id()), "i"
+    ).agg(
+        F.count(F.lit(1)).alias("rows_checked"),
+        F.max(F.greatest(F.abs(F.col("z_lon") - F.col("z_lon2")), F.abs(F.col("z_lat") - F.col("z_lat2")))).alias("max_abs_diff"),
+    )
+    labels = regions.assign_regions(trips, centres, scaler, out="r1")
+    labels = regions.assign_regions(labels, centres2, scaler2, out="r2")
+    kmeans_diff = labels.agg(
+        F.count(F.lit(1)).alias("rows_checked"), F.max(F.abs(F.col("r1") - F.col("r2")).cast("double")).alias("max_abs_diff")
+    )
+
+    # seasonal and tree models of the regional training, originals checkpointed before saving
+    splits = fc.features_for(spark, data_dir)
+    params = boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    original = f"{work_dir}/original"
+    training.train_models(splits, params, original).count()
+    prophet1 = cut_lineage(load_model_table(spark, original, "prophet"))
+    trees1 = cut_lineage(load_model_table(spark, original, "xgboost"))
+    save_model_table(prophet1, f"{work_dir}/saved", "prophet")
+    save_model_table(trees1, f"{work_dir}/saved", "xgboost")
+    prophet2 = load_model_table(spark, f"{work_dir}/saved", "prophet")
+    trees2 = load_model_table(spark, f"{work_dir}/saved", "xgboost")
+
+    test = splits.where(F.col("split") == "test").join(F.broadcast(prophet1.select("region")), "region", "left_semi")
+    hours = test.withColumn("_hour", training.floor_to_hour(TS))
+    f1 = seasonal.forecast(hours, prophet1, ds="_hour", out="p1")
+    f2 = seasonal.forecast(f1, prophet2, ds="_hour", out="p2")
+    prophet_diff = f2.groupBy("region").agg(
+        F.count(F.lit(1)).alias("rows_checked"), F.max(F.abs(F.col("p1") - F.col("p2"))).alias("max_abs_diff")
+    ).withColumn("kind", F.lit("prophet"))
+
+    with_trend = training.with_trend(test, prophet1)
+    s1 = boosting.score_trees(with_trend, trees1, out="p", keep=(TS,))
+    s2 = boosting.score_trees(with_trend, trees2, out="p", keep=(TS,)).withColumnRenamed("p", "q")
+    tree_diff = s1.join(s2, ["region", TS]).groupBy("region").agg(
+        F.count(F.lit(1)).alias("rows_checked"), F.max(F.abs(F.col("p") - F.col("q"))).alias("max_abs_diff")
+    ).withColumn("kind", F.lit("xgboost"))
+
+    unkeyed = scaler_diff.select(F.lit(None).cast("int").alias("region"), F.lit("scaler").alias("kind"), "rows_checked", "max_abs_diff").unionByName(
+        kmeans_diff.select(F.lit(None).cast("int").alias("region"), F.lit("kmeans").alias("kind"), "rows_checked", "max_abs_diff")
+    )
+    keyed = prophet_diff.unionByName(tree_diff).select(F.col("region").cast("int"), "kind", "rows_checked", "max_abs_diff")
+    return unkeyed.unionByName(keyed).select("region", "kind", F.col("rows_checked").cast("long"), F.col("max_abs_diff").cast("double"))
+
+
+def run_forecast_stages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Run every stage from raw trip files to registered models (resuming in ``work_dir``); per-region metrics."""
+    from regioncast.plans.stages import run_forecast_stages as run
+
+    work_dir = work_dir or new_work_dir(spark, "forecast_stages")
+    return run(spark, data_dir, work_dir)

@@ -8,7 +8,8 @@ row number of each region's series.
 # The three monthly files the batch jobs read.
 _FILES = "('trips-2016-01.csv', 'trips-2016-02.csv', 'trips-2016-03.csv')"
 
-_RAW = f"""
+def _raw(where: str) -> str:
+    return f"""
 raw AS (
   SELECT strptime(tpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS tpep_pickup_datetime,
          CAST(trip_distance AS DOUBLE) AS trip_distance,
@@ -18,10 +19,14 @@ raw AS (
          CAST(dropoff_latitude AS DOUBLE) AS dropoff_latitude,
          CAST(fare_amount AS DOUBLE) AS fare_amount,
          source_file
-  FROM trips WHERE source_file IN {_FILES}
+  FROM trips {where}
 )"""
 
 
+_RAW = _raw(f"WHERE source_file IN {_FILES}")
+_RAW_ALL_FILES = _raw("")
+
+
 def _ok(c: str, lo: str, hi: str) -> str:
     return f"coalesce({c} >= {lo} AND {c} <= {hi} AND NOT isnan({c}), false)"
 
@@ -272,3 +277,58 @@ UNION ALL SELECT 'series', CAST(count(*) AS BIGINT) FROM demand
 UNION ALL SELECT 'features', CAST(n AS BIGINT) FROM feat_all
 UNION ALL SELECT 'train', CAST(count(*) FILTER (WHERE split = 'train') AS BIGINT) FROM splits
 UNION ALL SELECT 'test', CAST(count(*) FILTER (WHERE split = 'test') AS BIGINT) FROM splits"""
+
+# Over every landing file (the stream and incremental jobs read them all).
+ALL_FILES_CLEAN_TRIPS_SQL = f"WITH {_RAW_ALL_FILES}, {_CLEAN} SELECT * FROM clean"
+
+ALL_FILES_BUCKET_COUNTS_SQL = f"WITH {_RAW_ALL_FILES}, {_CLEAN}, {_ASSIGNED}, {_COUNTS} SELECT * FROM counts"
+
+MONTHLY_INCREMENTAL_SERIES_SQL = (
+    "WITH " + ",".join([_RAW_ALL_FILES, _CLEAN, _ASSIGNED, _COUNTS, _DENSE, _DEMAND]) + " SELECT * FROM demand"
+)
+
+# Tree settings a tuning cell may hold, with their SQL types, and the defaults of a region without a row.
+_PARAM_KEYS = (
+    ("n_estimators", "INTEGER"), ("learning_rate", "DOUBLE"), ("max_depth", "INTEGER"), ("subsample", "DOUBLE"),
+    ("colsample_bytree", "DOUBLE"), ("min_child_weight", "DOUBLE"), ("gamma", "DOUBLE"), ("reg_alpha", "DOUBLE"),
+    ("reg_lambda", "DOUBLE"),
+)
+_DEFAULTS = {"n_estimators": "300", "learning_rate": "0.05e0", "max_depth": "6"}
+
+
+def _param(name: str, typ: str) -> str:
+    v = f"CAST(json_extract(j, '$.{name}') AS DOUBLE)"
+    tuned = f"CAST(round({v}) AS INTEGER)" if typ == "INTEGER" else v
+    default = f"CAST({_DEFAULTS[name]} AS {typ})" if name in _DEFAULTS else f"CAST(NULL AS {typ})"
+    return f"CASE WHEN j IS NULL THEN {default} ELSE {tuned} END AS {name}"
+
+
+RESOLVE_TREE_PARAMS_SQL = f"""
+WITH first_rows AS (
+  SELECT region, arg_min(replace(best_params, chr(39), chr(34)), row_index) AS j
+  FROM tuning_results WHERE region BETWEEN 0 AND 29 GROUP BY region
+)
+SELECT CAST(r.range AS INTEGER) AS region, CASE WHEN j IS NULL THEN 'default' ELSE 'tuned' END AS source,
+       {", ".join(_param(n, t) for n, t in _PARAM_KEYS)}
+FROM range(30) r LEFT JOIN first_rows f ON f.region = r.range"""
+
+LATEST_MODEL_VERSIONS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM model_registry WHERE version IS NOT NULL)
+SELECT name,
+       arg_max(kind, (version, created_at, run_id)) AS kind,
+       CAST(arg_max(region, (version, created_at, run_id)) AS INTEGER) AS region,
+       CAST(max(version) AS INTEGER) AS version,
+       CAST(count(DISTINCT version) AS BIGINT) AS versions,
+       arg_max(run_id, (version, created_at, run_id)) AS run_id,
+       arg_max(created_at, (version, created_at, run_id)) AS created_at
+FROM rows GROUP BY name"""
+
+REGION_MODEL_PAIRS_SQL = f"""
+WITH latest AS ({LATEST_MODEL_VERSIONS_SQL}),
+p AS (SELECT region, arg_max(version, (version, created_at, run_id)) AS v, arg_max(run_id, (version, created_at, run_id)) AS r
+      FROM latest WHERE kind = 'prophet' AND region IS NOT NULL GROUP BY region),
+x AS (SELECT region, arg_max(version, (version, created_at, run_id)) AS v, arg_max(run_id, (version, created_at, run_id)) AS r
+      FROM latest WHERE kind = 'xgboost' AND region IS NOT NULL GROUP BY region)
+SELECT CAST(p.region AS INTEGER) AS region, CAST(p.v AS INTEGER) AS prophet_version, p.r AS prophet_run_id,
+       CAST(x.v AS INTEGER) AS xgboost_version, x.r AS xgboost_run_id
+FROM p JOIN x USING (region)"""

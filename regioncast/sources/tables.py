@@ -42,6 +42,11 @@ def _write_text_atomically(spark: SparkSession, folder: str, name: str, text: st
         raise OSError(f"could not publish manifest {folder}/{name}")
 
 
+def write_manifest(spark: SparkSession, folder: str, name: str, content: dict) -> None:
+    """Create the JSON file ``folder/name`` atomically (written aside, then renamed into place)."""
+    _write_text_atomically(spark, folder, name, json.dumps(content))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
