@@ -77,7 +77,7 @@ class StageRun:
         return f"{self.work_dir}/{stage}/_stage"
 
     def marker(self, stage: str) -> dict | None:
-        return tables.latest_manifest(self.spark, self._marker_dir(stage))
+        return tables.latest_json(self.spark, self._marker_dir(stage))
 
     def fingerprint(self, stage: str, upstream: list[str]) -> str:
         parts = {

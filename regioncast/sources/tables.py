@@ -52,9 +52,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def latest_manifest(spark: SparkSession, path: str) -> dict | None:
-    """The manifest of the live version of a published table, or None if nothing is published."""
-    folder = f"{path}/{_MANIFESTS}"
+def latest_json(spark: SparkSession, folder: str) -> dict | None:
+    """The newest (by name) JSON file in ``folder``, parsed; None if there is none."""
     fs, jpath = _fs(spark, folder)
     if not fs.exists(jpath):
         return None
@@ -63,9 +62,9 @@ def latest_manifest(spark: SparkSession, path: str) -> dict | None:
     )
     if not names:
         return None
-    stream = fs.open(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}"))
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(
+        jvm.java.io.InputStreamReader(fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder}/{names[-1]}")), "UTF-8")
     )
     lines = []
     line = reader.readLine()
@@ -76,6 +75,11 @@ def latest_manifest(spark: SparkSession, path: str) -> dict | None:
     return json.loads("\n".join(lines))
 
 
+def latest_manifest(spark: SparkSession, path: str) -> dict | None:
+    """The manifest of the live version of a published table, or None if nothing is published."""
+    return latest_json(spark, f"{path}/{_MANIFESTS}")
+
+
 def publish_parquet(df: DataFrame, path: str, fingerprint: str = "", partition_by: list[str] | None = None, **meta) -> dict:
     """Write ``df`` as a new version of the table at ``path`` and make it live atomically."""
     spark = df.sparkSession
