@@ -5,6 +5,7 @@ from regioncast.functions.columns import (
     alpha_grid,
     floor_to_bucket,
     floor_to_hour,
+    in_bounds,
     model_name,
     parse_pickup_time,
     region_of_model_name,
@@ -17,6 +18,7 @@ __all__ = [
     "alpha_grid",
     "floor_to_bucket",
     "floor_to_hour",
+    "in_bounds",
     "model_name",
     "parse_pickup_time",
     "region_of_model_name",

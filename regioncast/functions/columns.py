@@ -17,11 +17,20 @@ def parse_pickup_time(c, fmt: str = config.PICKUP_TIME_FORMAT) -> Column:
     return F.to_timestamp_ntz(_col(c), F.lit(fmt))
 
 
-def within(c, bounds: tuple[float, float]) -> Column:
-    """Inclusive range check that is false (never null) for null or NaN."""
+def in_bounds(c, bounds: tuple[float, float]) -> Column:
+    """Inclusive range predicate for filters: null for null, false for NaN.
+
+    Written as two plain comparisons so that Parquet scans receive them as pushed filters and can
+    skip row groups by their min/max statistics.
+    """
     x = _col(c)
     lo, hi = bounds
-    return F.coalesce(x.between(F.lit(float(lo)), F.lit(float(hi))) & ~F.isnan(x), F.lit(False))
+    return (x >= F.lit(float(lo))) & (x <= F.lit(float(hi))) & ~F.isnan(x)
+
+
+def within(c, bounds: tuple[float, float]) -> Column:
+    """Inclusive range check that is false (never null) for null or NaN, for counting failures."""
+    return F.coalesce(in_bounds(c, bounds), F.lit(False))
 
 
 def floor_to_bucket(c, width: str = config.BUCKET) -> Column:

@@ -169,7 +169,8 @@ def fit(
                 gl = GL + Gm if default_left else GL
                 hl = HL + Hm if default_left else HL
                 gr, hr = G - gl, H - hl
-                gain = _soft(gl, alpha) ** 2 / (hl + lam) + _soft(gr, alpha) ** 2 / (hr + lam) - parent
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    gain = _soft(gl, alpha) ** 2 / (hl + lam) + _soft(gr, alpha) ** 2 / (hr + lam) - parent
                 gain = np.where(ok & (hl >= mcw) & (hr >= mcw), gain, -np.inf)
                 better = gain > best_gain
                 best_gain = np.where(better, gain, best_gain)

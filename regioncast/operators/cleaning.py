@@ -6,33 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regioncast import config
-from regioncast.functions import within
+from regioncast.functions import in_bounds, within
 
 
-def pickup_inside(lat_bounds=config.LAT_BOUNDS, lon_bounds=config.LON_BOUNDS) -> Column:
-    return within("pickup_latitude", lat_bounds) & within("pickup_longitude", lon_bounds)
+def pickup_inside(lat_bounds=config.LAT_BOUNDS, lon_bounds=config.LON_BOUNDS, check=within) -> Column:
+    return check("pickup_latitude", lat_bounds) & check("pickup_longitude", lon_bounds)
 
 
-def dropoff_inside(lat_bounds=config.LAT_BOUNDS, lon_bounds=config.LON_BOUNDS) -> Column:
-    return within("dropoff_latitude", lat_bounds) & within("dropoff_longitude", lon_bounds)
+def dropoff_inside(lat_bounds=config.LAT_BOUNDS, lon_bounds=config.LON_BOUNDS, check=within) -> Column:
+    return check("dropoff_latitude", lat_bounds) & check("dropoff_longitude", lon_bounds)
 
 
-def fare_plausible(bounds=config.FARE_BOUNDS) -> Column:
-    return within("fare_amount", bounds)
+def fare_plausible(bounds=config.FARE_BOUNDS, check=within) -> Column:
+    return check("fare_amount", bounds)
 
 
-def distance_plausible(bounds=config.DISTANCE_BOUNDS) -> Column:
-    return within("trip_distance", bounds)
+def distance_plausible(bounds=config.DISTANCE_BOUNDS, check=within) -> Column:
+    return check("trip_distance", bounds)
 
 
 def bbox_filter(trips: DataFrame, lat_bounds=config.LAT_BOUNDS, lon_bounds=config.LON_BOUNDS) -> DataFrame:
     """Trips whose pickup and drop-off both lie in the box; null or NaN coordinates fail."""
-    return trips.where(pickup_inside(lat_bounds, lon_bounds) & dropoff_inside(lat_bounds, lon_bounds))
+    return trips.where(pickup_inside(lat_bounds, lon_bounds, in_bounds) & dropoff_inside(lat_bounds, lon_bounds, in_bounds))
 
 
 def fare_distance_filter(trips: DataFrame, fare_bounds=config.FARE_BOUNDS, distance_bounds=config.DISTANCE_BOUNDS) -> DataFrame:
     """Trips whose fare and distance lie in their bounds; null or NaN fails."""
-    return trips.where(fare_plausible(fare_bounds) & distance_plausible(distance_bounds))
+    return trips.where(fare_plausible(fare_bounds, in_bounds) & distance_plausible(distance_bounds, in_bounds))
 
 
 def clean_trips(trips: DataFrame) -> DataFrame:
