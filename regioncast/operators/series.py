@@ -36,17 +36,18 @@ def densify(
 ) -> DataFrame:
     """Gap-free series per key from its own first to last bucket; missing buckets get ``fill``.
 
-    The grid is generated from one (min, max) row per key, then matched to the counts by an
-    equi-join on (key, ts).
+    One window pass: each row emits itself and the empty buckets up to the key's next non-empty
+    bucket (``lead``), so the counts are read once, shuffled once by key, and the result stays
+    partitioned by key for the window features that follow.
     """
-    spans = counts.groupBy(key).agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
-    grid = spans.select(
-        key, F.explode(F.sequence("_first", "_last", F.expr(f"INTERVAL {step}"))).alias(ts)
-    )
-    return (
-        grid.join(counts.select(key, ts, value), [key, ts], "left")
-        .select(ts, key, F.coalesce(F.col(value), F.lit(fill).cast(counts.schema[value].dataType)).alias(value))
-    )
+    interval = F.expr(f"INTERVAL {step}")
+    w = Window.partitionBy(key).orderBy(ts)
+    nxt = F.lead(F.col(ts)).over(w)
+    last = F.coalesce(nxt - interval, F.col(ts))
+    spans = counts.select(key, F.col(ts).alias("_at"), F.col(value).alias("_n"), last.alias("_last"))
+    filled = spans.select(key, "_at", "_n", F.explode(F.sequence(F.col("_at"), F.col("_last"), interval)).alias(ts))
+    fill_value = F.lit(fill).cast(counts.schema[value].dataType)
+    return filled.select(ts, key, F.when(F.col(ts) == F.col("_at"), F.col("_n")).otherwise(fill_value).alias(value))
 
 
 def impute_empty(series: DataFrame, value: str = "total_pickups", fill: int = config.EMPTY_FILL) -> DataFrame:

@@ -110,3 +110,37 @@ def smooth(
         return pdf[[f.name for f in cols] + [out]]
 
     return joined.groupBy(key).applyInPandas(run, schema=out_schema)
+
+
+def smooth_with_best_alpha(
+    series: DataFrame,
+    alphas: list[float] | None = None,
+    causal: bool = False,
+    key: str = "region",
+    ts: str = TS,
+    value: str = "total_pickups",
+    out: str = "avg_pickups",
+) -> DataFrame:
+    """Score the grid, pick each key's best alpha and smooth with it, in one grouped pass.
+
+    The choice depends only on the key's own series, so no join is needed; the result equals
+    ``smooth(series, best_alpha(alpha_scores(series, alphas, causal)))``. Keys with a single row drop.
+    """
+    grid = np.array(alphas or alpha_grid(), dtype=np.float64)
+    cols = [f for f in series.schema.fields]
+    out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in cols] + [f"{out} double"])
+    names = [f.name for f in cols]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ts)
+        y = pdf[value].to_numpy(dtype=np.float64)
+        if len(y) < 2:
+            return pdf.iloc[0:0][names].assign(**{out: pd.Series([], dtype="float64")})
+        s = ewma_matrix(y, grid)
+        pred = s[:-1] if causal else s[1:]
+        err = ape(y[1:, None], pred).mean(axis=0)
+        best = int(np.argmin(err))
+        pdf[out] = s[:, best]
+        return pdf[names + [out]]
+
+    return series.groupBy(key).applyInPandas(run, schema=out_schema)

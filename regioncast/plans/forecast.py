@@ -50,10 +50,13 @@ def demand_series(spark: SparkSession, data_dir: str, centres=None, scaler=None,
 
 
 def smoothed_series(demand: DataFrame, causal: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(series with avg_pickups, best alpha per region)."""
+    """(series with avg_pickups at each region's best alpha, best alpha per region).
+
+    The smoothed series comes from one grouped pass; the best-alpha table is a separate lazy
+    plan, computed only where a job reads it.
+    """
     best = smoothing.best_alpha(smoothing.alpha_scores(demand, causal=causal))
-    best = cut_lineage(best)
-    return smoothing.smooth(demand, best), best
+    return smoothing.smooth_with_best_alpha(demand, causal=causal), best
 
 
 def feature_splits(smoothed: DataFrame, causal: bool = False, persist: bool = True) -> DataFrame:
