@@ -24,6 +24,11 @@ NODE_SCHEMA = (
 )
 
 
+def _spread(df: DataFrame) -> int:
+    """Partitions for per-region grouped work: enough that regions rarely share a task."""
+    return max(df.sparkSession.sparkContext.defaultParallelism * 4, config.N_REGIONS)
+
+
 def resolve_params(tuning: DataFrame, n_regions: int = config.N_REGIONS, defaults=config.DEFAULT_TREE_PARAMS) -> DataFrame:
     """One settings row per region 0..n_regions-1.
 
@@ -95,7 +100,10 @@ def fit_trees(
         nodes.insert(0, key, np.int32(region))
         return nodes
 
-    return rows.select(key, ts, target, *feats).groupBy(key).applyInPandas(fit_group, schema=NODE_SCHEMA)
+    # A fixed partition count is never coalesced by adaptive execution, so regions fit in parallel
+    # instead of sharing the one or two tasks a small input would otherwise be merged into.
+    spread = rows.select(key, ts, target, *feats).repartition(_spread(rows), key)
+    return spread.groupBy(key).applyInPandas(fit_group, schema=NODE_SCHEMA)
 
 
 def score_trees(
@@ -110,8 +118,10 @@ def score_trees(
     feats = list(features)
     keep = [c for c in keep if c != key]
     row_cols = [key, *keep, *[f for f in feats if f not in keep]]
-    left = rows.select(*row_cols)
+    n = _spread(rows)
+    left = rows.select(*row_cols).repartition(n, key)
     right = trees.select(F.col(key).alias("_tree_region"), "tree", "node", "feature", "threshold", "left", "right", "default_left", "value")
+    right = right.repartition(n, "_tree_region")
     schema_fields = [left.schema[c] for c in [key, *keep]] + [T.StructField(out, T.DoubleType())]
     schema = T.StructType(schema_fields)
 

@@ -11,8 +11,8 @@ k, m ~ N(0, 5), delta ~ Laplace(0, 0.05), beta ~ N(0, 10), noise ~ half-N(0, 0.5
 iteratively reweighted ridge regression (the Laplace prior as a reweighted quadratic) inside one
 grouped task per region; a region's history is bounded by its time span (24 rows a day).
 
-Prediction is a Spark expression over the coefficient row, so saved models forecast any hour
-without Python, and every forecast the library reports comes from that one expression.
+Prediction evaluates the same formula from the saved coefficient rows in Arrow batches, and
+every forecast the library reports comes from that one function.
 """
 
 from __future__ import annotations
@@ -145,38 +145,57 @@ def fit_seasonal(hourly: DataFrame, key: str = "region", ds: str = "ds", y: str
         model = fit_series(pdf[ds].to_numpy(), pdf[y].to_numpy(), **options)
         return pd.DataFrame([{key: int(pdf[key].iloc[0]), **model}])
 
-    return hourly.select(key, ds, y).groupBy(key).applyInPandas(fit_group, schema=MODEL_SCHEMA.replace("region", key, 1))
-
-
-def forecast_expr(ds: str = "ds") -> Column:
-    """yhat at ``ds`` from the coefficient columns of a joined model row."""
-    td = epoch_days_col(ds)
-    t = (td - F.col("t0_days")) / F.col("t_span_days")
-    hinge = F.aggregate(
-        F.zip_with("changepoints", "deltas", lambda c, d: d * F.greatest(t - c, F.lit(0.0))),
-        F.lit(0.0),
-        lambda acc, x: acc + x,
-    )
-    two_pi = F.lit(2.0 * math.pi)
-    idx = F.sequence(F.lit(0), F.size("betas") - 1)
-    seas = F.aggregate(
-        F.filter(idx, lambda i: i >= 0),
-        F.lit(0.0),
-        lambda acc, i: acc
-        + F.col("betas")[i]
-        * F.when(
-            F.col("f_sin")[i], F.sin(two_pi * F.col("f_harmonic")[i] * td / F.col("f_period")[i])
-        ).otherwise(F.cos(two_pi * F.col("f_harmonic")[i] * td / F.col("f_period")[i])),
-    )
-    return F.col("y_scale") * (F.col("k") * t + F.col("m") + hinge + seas)
+    spread = hourly.select(key, ds, y).repartition(hourly.sparkSession.sparkContext.defaultParallelism * 4, key)
+    return spread.groupBy(key).applyInPandas(fit_group, schema=MODEL_SCHEMA.replace("region", key, 1))
+
+
+MAX_MODELS = 100_000
+_COEF_COLUMNS = (
+    "t0_days", "t_span_days", "y_scale", "k", "m", "changepoints", "deltas", "f_period", "f_harmonic", "f_sin", "betas",
+)
+
+
+def predict_series(model: dict, ds: np.ndarray) -> np.ndarray:
+    """yhat at naive times ``ds`` from one coefficient row (a dict of its columns)."""
+    td = epoch_days(ds)
+    t = (td - model["t0_days"]) / model["t_span_days"]
+    cps = np.asarray(model["changepoints"], dtype=np.float64)
+    deltas = np.asarray(model["deltas"], dtype=np.float64)
+    trend = model["k"] * t + model["m"] + np.maximum(t[:, None] - cps[None, :], 0.0) @ deltas
+    terms = list(zip(model["f_period"], model["f_harmonic"], model["f_sin"]))
+    seas = _fourier_matrix(td, terms) @ np.asarray(model["betas"], dtype=np.float64) if terms else 0.0
+    return model["y_scale"] * (trend + seas)
+
+
+def collect_models(models: DataFrame, key: str = "region") -> dict[int, dict]:
+    """Coefficient rows by region, collected (one row per region; the count is checked)."""
+    rows = models.select(key, *_COEF_COLUMNS).limit(MAX_MODELS + 1).collect()
+    if len(rows) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} seasonal models")
+    return {int(r[key]): r.asDict() for r in rows}
 
 
 def forecast(rows: DataFrame, models: DataFrame, ds: str = "ds", out: str = "yhat", key: str = "region", how: str = "left") -> DataFrame:
     """Add the seasonal forecast at ``ds`` to each row, from its region's coefficient row.
 
-    The model table holds one row per region, so it is broadcast; the forecast is then a
-    projection with no shuffle of ``rows``.
+    The coefficient table has one row per region, so it travels with the function; only the key
+    and time columns cross to Python, in Arrow batches, and rows are not shuffled. With
+    ``how="inner"`` rows of regions without a model are dropped, otherwise they get null.
     """
-    model_cols = [c for c in models.columns if c != key]
-    joined = rows.join(F.broadcast(models), key, how)
-    return joined.withColumn(out, forecast_expr(ds)).drop(*model_cols)
+    table = collect_models(models, key)
+
+    @F.pandas_udf("double")
+    def yhat(region: pd.Series, when: pd.Series) -> pd.Series:
+        res = np.full(len(region), np.nan)
+        reg = region.to_numpy()
+        times = when.to_numpy(dtype="datetime64[ns]")
+        for r in np.unique(reg):
+            model = table.get(int(r))
+            if model is not None:
+                sel = reg == r
+                res[sel] = predict_series(model, times[sel])
+        return pd.Series(res)
+
+    if how == "inner":
+        rows = rows.where(F.col(key).isin(list(table)))
+    return rows.withColumn(out, F.when(F.col(key).isin(list(table)), yhat(F.col(key), F.col(ds))))

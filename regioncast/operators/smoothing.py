@@ -38,6 +38,12 @@ def ewma(y: np.ndarray, alpha: float) -> np.ndarray:
     return ewma_matrix(np.asarray(y, dtype=np.float64), np.array([alpha]))[:, 0]
 
 
+def _spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition by key into a fixed number of partitions, so adaptive execution does not
+    merge the regions of a small series into one Python task."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * 4, key)
+
+
 def ape(y: np.ndarray, p: np.ndarray, eps: float = config.APE_EPS) -> np.ndarray:
     return np.abs(y - p) / np.maximum(np.abs(y), eps)
 
@@ -74,10 +80,8 @@ def alpha_scores(
     """
     alphas = alphas or alpha_grid()
     fn = _scores(alphas, causal, value, ts, key)
-    return (
-        series.select(key, ts, value)
-        .groupBy(key)
-        .applyInPandas(fn, schema=f"{key} int, alpha double, mape double")
+    return _spread(series.select(key, ts, value), key).groupBy(key).applyInPandas(
+        fn, schema=f"{key} int, alpha double, mape double"
     )
 
 
@@ -109,7 +113,7 @@ def smooth(
         pdf[out] = ewma(pdf[value].to_numpy(dtype=np.float64), a)
         return pdf[[f.name for f in cols] + [out]]
 
-    return joined.groupBy(key).applyInPandas(run, schema=out_schema)
+    return _spread(joined, key).groupBy(key).applyInPandas(run, schema=out_schema)
 
 
 def smooth_with_best_alpha(
@@ -143,4 +147,4 @@ def smooth_with_best_alpha(
         pdf[out] = s[:, best]
         return pdf[names + [out]]
 
-    return series.groupBy(key).applyInPandas(run, schema=out_schema)
+    return _spread(series, key).groupBy(key).applyInPandas(run, schema=out_schema)
