@@ -108,3 +108,13 @@ def test_spark_forecast_equals_the_model_formula(spark):
                for b, p, h, s in zip(m["betas"], m["f_period"], m["f_harmonic"], m["f_sin"]))
     assert np.allclose(got.yhat.to_numpy(), m["y_scale"] * (trend + seas), rtol=1e-9)
     assert len(m["changepoints"]) == 25 and len(m["betas"]) == 34
+
+
+def test_reloaded_models_predict_exactly_as_the_originals(spark, small_dir):
+    from regioncast.plans import jobs
+
+    out = jobs.model_table_roundtrip(spark, small_dir).toPandas()
+    assert set(out.kind) == {"scaler", "kmeans", "prophet", "xgboost"}
+    assert (out.rows_checked > 0).all()
+    assert (out.max_abs_diff == 0).all(), out[out.max_abs_diff != 0]
+    assert out[out.kind.isin(["scaler", "kmeans"])].region.isna().all()
