@@ -1,6 +1,6 @@
 """Pickup regions: coordinate scaler, k-means centres, nearest-centre labelling and refinement.
 
-Only model-sized data reaches the driver here: the two scaler rows and the k centres. Labelling a
+Only model-sized data reaches Spark's driver here: the two scaler rows and the k centres. Labelling a
 trip is a pure column expression over literal centres (no join, no Python), so it runs inside the
 scan's codegen stage, and every refinement step is one aggregation pass with a map-side partial
 aggregate, so a hot pickup spot never concentrates rows in one task.
@@ -124,13 +124,15 @@ def fit_regions(
     scaler: DataFrame,
     k: int = config.N_REGIONS,
     seed: int = config.SEED,
+    n_init: int = 3,
     max_iter: int = 40,
     tol: float = 1e-6,
 ) -> DataFrame:
     """Learn k centres under the k-means objective on the standardised pickup points.
 
     MLlib's distributed k-means (k-means|| start, Lloyd iterations as tree aggregates) runs on all
-    points; the result is returned in degrees and numbered by (lon, lat).
+    points from ``n_init`` starts (seeds ``seed``, ``seed + 1``, ...); the fit with the lowest cost
+    wins, the first on a tie. The result is returned in degrees and numbered by (lon, lat).
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -139,10 +141,15 @@ def fit_regions(
     vec = VectorAssembler(inputCols=["z_lon", "z_lat"], outputCol="features").transform(z).select("features")
     vec = vec.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode="k-means||").fit(vec)
+        best = None
+        for i in range(max(1, n_init)):
+            model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=tol, initMode="k-means||").fit(vec)
+            cost = model.summary.trainingCost
+            if best is None or cost < best[0]:
+                best = (cost, model)
     finally:
         vec.unpersist()
-    z_centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    z_centres = [(float(c[0]), float(c[1])) for c in best[1].clusterCenters()]
     return number_by_position(trips.sparkSession, _degrees(z_centres, scaler))
 
 

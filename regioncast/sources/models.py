@@ -24,9 +24,12 @@ def model_path(root: str, kind: str) -> str:
 
 def save_model_table(df: DataFrame, root: str, kind: str) -> str:
     path = model_path(root, kind)
-    writer = df.write.mode("overwrite")
     if kind in KEYED_KINDS:
-        writer = writer.partitionBy("region")
+        writer = df.write.mode("overwrite").partitionBy("region")
+    else:
+        # Unkeyed kinds hold a handful of rows (two scaler rows, k centres): one ordered file.
+        order = [c for c in ("region", "feature") if c in df.columns]
+        writer = df.orderBy(*order).coalesce(1).write.mode("overwrite")
     writer.parquet(path)
     return path
 
