@@ -100,9 +100,9 @@ def fit_trees(
         nodes.insert(0, key, np.int32(region))
         return nodes
 
-    # A fixed partition count is never coalesced by adaptive execution, so regions fit in parallel
-    # instead of sharing the one or two tasks a small input would otherwise be merged into.
-    spread = rows.select(key, ts, target, *feats).repartition(_spread(rows), key)
+    # A fixed partition count is never coalesced by adaptive execution, and range bounds give each
+    # region its own task, so regions fit in parallel instead of sharing one or two merged tasks.
+    spread = rows.select(key, ts, target, *feats).repartitionByRange(_spread(rows), key)
     return spread.groupBy(key).applyInPandas(fit_group, schema=NODE_SCHEMA)
 
 

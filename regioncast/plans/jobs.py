@@ -283,7 +283,7 @@ def evaluate_region_models(spark: SparkSession, data_dir: str, model_dir: str |
     out_dir = out_dir or new_work_dir(spark, "metrics")
     splits, _, _ = _trained(spark, data_dir, model_dir)
     result = evaluate_models(splits, model_dir)
-    result.orderBy("mape", "region").coalesce(1).write.mode("overwrite").option("header", True).csv(out_dir)
+    result.orderBy("mape", "region").coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
     return spark.read.schema("region int, mape double, rank int").option("header", True).csv(out_dir)
 
 
@@ -480,3 +480,14 @@ def run_forecast_stages(spark: SparkSession, data_dir: str, work_dir: str | None
 
     work_dir = work_dir or new_work_dir(spark, "forecast_stages")
     return run(spark, data_dir, work_dir)
+
+
+def seasonal_residual_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test-month MAPE per region of the additive hybrid (seasonal share + tree residual), ranked."""
+    from regioncast.operators.boosting import resolve_params
+    from regioncast.plans.training import residual_evaluation
+
+    model_dir = model_dir or new_work_dir(spark, "residual_models")
+    splits = fc.features_for(spark, data_dir)
+    params = resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    return residual_evaluation(splits, params, model_dir)

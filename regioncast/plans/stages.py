@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import json
 import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,7 +125,7 @@ class StageRun:
     def extract(self, fp: str) -> dict[str, DataFrame]:
         trips = self.table("ingest", "cleaned_trips")
         scaler = regions.fit_scaler(trips)
-        scaler_dir = f"{self.work_dir}/extract/_fit-{fp[:12]}"
+        scaler_dir = f"{self.work_dir}/extract/_fit-{fp[:12]}-{uuid.uuid4().hex[:8]}"
         save_model_table(scaler, scaler_dir, "scaler")
         scaler = self.spark.read.parquet(f"{scaler_dir}/scaler")
         centres = regions.fit_regions(trips, scaler, k=self.params["n_regions"], seed=self.params["seed"])
@@ -140,7 +141,7 @@ class StageRun:
     def train(self, fp: str) -> dict[str, DataFrame]:
         splits = self.table("features", "splits")
         params = boosting.resolve_params(fc.table(self.spark, self.data_dir, "tuning_results"), self.params["n_regions"])
-        model_dir = f"{self.work_dir}/train/_models-{fp[:12]}"
+        model_dir = f"{self.work_dir}/train/_models-{fp[:12]}-{uuid.uuid4().hex[:8]}"
         summary = training.train_models(splits, params, model_dir, cutoff=self.params["tree_cutoff"], seed=self.params["seed"])
         return {
             "summary": summary,
@@ -150,7 +151,7 @@ class StageRun:
 
     def evaluate(self, fp: str) -> dict[str, DataFrame]:
         splits = self.table("features", "splits")
-        model_dir = f"{self.work_dir}/evaluate/_models-{fp[:12]}"
+        model_dir = f"{self.work_dir}/evaluate/_models-{fp[:12]}-{uuid.uuid4().hex[:8]}"
         for kind in ("prophet", "xgboost"):
             save_model_table(self.table("train", kind), model_dir, kind)
         return {"metrics": training.evaluate_models(splits, model_dir)}

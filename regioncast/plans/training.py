@@ -99,3 +99,25 @@ def fit_summary(spark: SparkSession, summary: DataFrame, params: DataFrame, mode
     counts = trees.where(F.col("tree") > 0).groupBy("region").agg(F.countDistinct("tree").cast("int").alias("trees"))
     s = summary.where(F.col("kind") == "xgboost").select("region", "train_rows", "train_mape")
     return counts.join(s, "region").select("region", "trees", "train_rows", "train_mape")
+
+
+def residual_evaluation(splits: DataFrame, params: DataFrame, model_dir: str, cutoff: str = config.TREE_CUTOFF, seed: int = config.SEED) -> DataFrame:
+    """The additive hybrid: forecast = seasonal share of the bucket + tree-predicted residual.
+
+    The hourly seasonal forecast is spread evenly over its four 15-minute buckets
+    (``prophet_trend / 4``); trees learn the residual ``total_pickups - prophet_trend / 4`` from the
+    same eleven features, on rows before the cutoff. Returns region, mape, rank on the test rows.
+    """
+    spark = splits.sparkSession
+    save_model_table(seasonal.fit_seasonal(seasonal_history(splits)), model_dir, "prophet")
+    prophet = load_model_table(spark, model_dir, "prophet")
+    rows = with_trend(splits.join(F.broadcast(prophet.select("region")), "region", "left_semi"), prophet)
+    share = F.col("prophet_trend") / F.lit(4.0)
+    rows = rows.withColumn("residual", F.col("total_pickups").cast("double") - share)
+    train = features.cutoff_split(rows, cutoff)
+    save_model_table(boosting.fit_trees(train, params, target="residual", seed=seed), model_dir, "xgboost")
+    trees = load_model_table(spark, model_dir, "xgboost")
+    test = rows.where(F.col("split") == "test")
+    scored = boosting.score_trees(test, trees, out="residual_hat", keep=(TS, "total_pickups", "prophet_trend"))
+    scored = scored.withColumn("prediction", F.col("prophet_trend") / F.lit(4.0) + F.col("residual_hat"))
+    return metrics.ranked(metrics.mape_by_region(scored)).select(F.col("region").cast("int"), "mape", "rank")

@@ -8,6 +8,8 @@ Kinds and their rows:
 * ``xgboost``   one row per tree node per region
 
 Region-keyed kinds are partitioned by region, so loading one region's model reads only its folder.
+A model table is written once: saving into a folder that already holds one fails rather than
+replacing it.
 """
 
 from __future__ import annotations
@@ -25,11 +27,11 @@ def model_path(root: str, kind: str) -> str:
 def save_model_table(df: DataFrame, root: str, kind: str) -> str:
     path = model_path(root, kind)
     if kind in KEYED_KINDS:
-        writer = df.write.mode("overwrite").partitionBy("region")
+        writer = df.write.mode("errorifexists").partitionBy("region")
     else:
         # Unkeyed kinds hold a handful of rows (two scaler rows, k centres): one ordered file.
         order = [c for c in ("region", "feature") if c in df.columns]
-        writer = df.orderBy(*order).coalesce(1).write.mode("overwrite")
+        writer = df.orderBy(*order).coalesce(1).write.mode("errorifexists")
     writer.parquet(path)
     return path
 

@@ -107,14 +107,15 @@ STAGE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def write_stage_csv(df: DataFrame, path: str, time_col: str = "tpep_pickup_datetime", order_by: list[str] | None = None) -> None:
     """Write a stage table as header-first comma-separated text, the time column first.
 
-    Doubles are written in their shortest round-trip form, nulls as empty fields.
+    Doubles are written in their shortest round-trip form, nulls as empty fields. The target
+    folder must not exist yet; an existing one is never replaced.
     """
     cols = [time_col] + [c for c in df.columns if c != time_col] if time_col in df.columns else df.columns
     out = df.select(*cols)
     if order_by:
         out = out.orderBy(*order_by)
     (
-        out.write.mode("overwrite")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("timestampNTZFormat", STAGE_TIME_FORMAT)
         .csv(path)

@@ -118,3 +118,12 @@ def test_reloaded_models_predict_exactly_as_the_originals(spark, small_dir):
     assert (out.rows_checked > 0).all()
     assert (out.max_abs_diff == 0).all(), out[out.max_abs_diff != 0]
     assert out[out.kind.isin(["scaler", "kmeans"])].region.isna().all()
+
+
+def test_residual_hybrid_scores_every_eligible_region(spark, small_dir):
+    from regioncast.plans import jobs
+
+    out = jobs.seasonal_residual_evaluation(spark, small_dir).toPandas()
+    eligible = jobs.eligible_regions(spark, small_dir).toPandas()
+    assert sorted(out.region) == sorted(eligible[eligible.eligible].region)
+    assert (out.mape >= 0).all() and sorted(out["rank"]) == list(range(1, len(out) + 1))

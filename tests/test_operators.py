@@ -282,3 +282,41 @@ def test_registering_twice_gives_next_versions(spark):
     ids = [r["run_id"] for r in first.unionByName(second).collect()]
     assert len(set(ids)) == 4 and all(len(i) == 32 for i in ids)
     assert [r["region"] for r in catalog.incomplete_regions(trained).collect()] == [1]
+
+
+def test_trip_csv_is_bound_by_header_name(spark, tmp_path):
+    from regioncast.sources.trips import read_trip_csv
+
+    # made-up rows: two files whose headers put the columns in different orders and add others
+    a = tmp_path / "trips-2016-01.csv"
+    a.write_text(
+        "vendor_id,fare_amount,tpep_pickup_datetime,pickup_latitude,pickup_longitude,trip_distance,dropoff_latitude,dropoff_longitude,tip_amount\n"
+        "1,12.5,2016-01-04 10:00:00,40.75,-73.98,2.0,40.76,-73.95,1.0\n"
+    )
+    b = tmp_path / "trips-2016-02.csv"
+    b.write_text(
+        "tpep_pickup_datetime,trip_distance,pickup_longitude,pickup_latitude,dropoff_longitude,dropoff_latitude,fare_amount\n"
+        "2016-02-01 08:30:00,3.5,-73.99,40.70,-73.90,40.80,20.0\n"
+    )
+    got = read_trip_csv(spark, str(a)).unionByName(read_trip_csv(spark, str(b))).orderBy(TS).collect()
+    assert [tuple(r) for r in got] == [
+        (t("2016-01-04 10:00:00"), 2.0, -73.98, 40.75, -73.95, 40.76, 12.5),
+        (t("2016-02-01 08:30:00"), 3.5, -73.99, 40.70, -73.90, 40.80, 20.0),
+    ]
+    c = tmp_path / "short.csv"
+    c.write_text("tpep_pickup_datetime,fare_amount\n2016-01-04 10:00:00,3.0\n")
+    with pytest.raises(ValueError):
+        read_trip_csv(spark, str(c))
+
+
+def test_stage_text_header_must_hold_declared_columns(spark, tmp_path):
+    from regioncast.sources import tables
+    from regioncast.sources.schemas import SERIES_SCHEMA
+
+    df = series_frame(spark, [1, 2]).withColumn("avg_pickups", F.lit(None).cast("double"))
+    tables.write_stage_csv(df, str(tmp_path / "s"))
+    back = tables.read_stage_csv(spark, str(tmp_path / "s"), SERIES_SCHEMA).orderBy(TS).collect()
+    assert [tuple(r) for r in back] == [tuple(r) for r in df.orderBy(TS).collect()]
+    tables.write_stage_csv(df.drop("avg_pickups"), str(tmp_path / "short"))
+    with pytest.raises(ValueError):
+        tables.read_stage_csv(spark, str(tmp_path / "short"), SERIES_SCHEMA)
