@@ -124,11 +124,15 @@ def smooth_with_best_alpha(
     ts: str = TS,
     value: str = "total_pickups",
     out: str = "avg_pickups",
+    shift: int = 0,
+    spread: bool = True,
 ) -> DataFrame:
     """Score the grid, pick each key's best alpha and smooth with it, in one grouped pass.
 
     The choice depends only on the key's own series, so no join is needed; the result equals
     ``smooth(series, best_alpha(alpha_scores(series, alphas, causal)))``. Keys with a single row drop.
+    With ``shift=1`` each row gets the smoothed value of the row before (null on the first row).
+    Pass ``spread=False`` when ``series`` is already hash-partitioned by ``key``, to reuse it.
     """
     grid = np.array(alphas or alpha_grid(), dtype=np.float64)
     cols = [f for f in series.schema.fields]
@@ -144,7 +148,11 @@ def smooth_with_best_alpha(
         pred = s[:-1] if causal else s[1:]
         err = ape(y[1:, None], pred).mean(axis=0)
         best = int(np.argmin(err))
-        pdf[out] = s[:, best]
+        smoothed = s[:, best]
+        if shift:
+            smoothed = np.concatenate([np.full(shift, np.nan), smoothed[:-shift]])
+        pdf[out] = smoothed
         return pdf[names + [out]]
 
-    return _spread(series, key).groupBy(key).applyInPandas(run, schema=out_schema)
+    source = _spread(series, key) if spread else series
+    return source.groupBy(key).applyInPandas(run, schema=out_schema)

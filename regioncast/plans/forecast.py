@@ -65,7 +65,24 @@ def feature_splits(smoothed: DataFrame, causal: bool = False, persist: bool = Tr
     return cut_lineage(out) if persist else out
 
 
+def feature_table(demand: DataFrame, causal: bool = False, persist: bool = True) -> DataFrame:
+    """The split feature table from the demand series with a single shuffle on the region key.
+
+    The series is hash-partitioned by region once; the window features and then the grouped
+    smoothing pass both run on that partitioning. Equal to ``feature_splits(smoothed_series(demand))``.
+    """
+    from pyspark.sql import functions as F
+
+    spread = demand.repartition(demand.sparkSession.sparkContext.defaultParallelism * 4, "region")
+    cols = {**features.calendar_columns(), **features.lag_columns(), **features.rolling_columns()}
+    with_windows = spread.withColumns(cols)
+    if causal:
+        w = features._w("region", features.TS)
+        with_windows = with_windows.withColumns({c: F.lag(F.col(c), 1).over(w) for c in features.ROLLING_COLUMNS})
+    smoothed = smoothing.smooth_with_best_alpha(with_windows, causal=causal, shift=1 if causal else 0, spread=False)
+    out = features.month_split(smoothed.select(*features.FEATURE_COLUMNS).dropna())
+    return cut_lineage(out) if persist else out
+
+
 def features_for(spark: SparkSession, data_dir: str, causal: bool = False) -> DataFrame:
-    demand = demand_series(spark, data_dir)
-    smoothed, _ = smoothed_series(demand, causal=causal)
-    return feature_splits(smoothed, causal=causal)
+    return feature_table(demand_series(spark, data_dir), causal=causal)

@@ -36,8 +36,7 @@ def test_trip_labelling_is_one_codegen_stage_with_partial_counts(spark, small_di
 
 def _causal_feature_plan(spark, data_dir):
     demand = fc.demand_series(spark, data_dir)
-    smoothed, _ = fc.smoothed_series(demand, causal=True)
-    return fc.feature_splits(smoothed, causal=True, persist=False)
+    return fc.feature_table(demand, causal=True, persist=False)
 
 
 @pytest.mark.parametrize("name", ["lag_features", "rolling_stats", "causal"])
