@@ -10,14 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import logging
+import uuid
+
 from regioncast import config
-from regioncast.operators import cleaning, features, regions, series, smoothing
+from regioncast.operators import boosting, catalog, cleaning, features, metrics, regions, seasonal, series, smoothing
 from regioncast.plans import forecast as fc
-from regioncast.session import new_work_dir
+from regioncast.plans import incremental, training
+from regioncast.plans.stages import run_forecast_stages as run_stages
+from regioncast.session import cut_lineage, new_work_dir
 from regioncast.sources import tables
-from regioncast.sources.models import save_model_table
+from regioncast.sources.catalog_store import CatalogStore
+from regioncast.sources.models import load_model_table, save_model_table
 from regioncast.sources.schemas import FEATURE_SCHEMA, SERIES_SCHEMA
 
+log = logging.getLogger("regioncast")
+
 TS = "tpep_pickup_datetime"
 
 
@@ -173,9 +181,7 @@ def cutoff_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, its train and test row counts and whether it can be trained and evaluated."""
-    from regioncast.operators.metrics import split_sizes
-
-    return split_sizes(fc.features_for(spark, data_dir))
+    return metrics.split_sizes(fc.features_for(spark, data_dir))
 
 
 def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +192,6 @@ def hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each stage's output, from raw records to the train and test sets."""
-    from regioncast.operators.metrics import stage_counts
-
     raw = fc.raw_trips(spark, data_dir)
     cleaned = cleaning.clean_trips(raw)
     centres, scaler = fc.saved_regions(spark, data_dir)
@@ -195,7 +199,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     smoothed, _ = fc.smoothed_series(demand)
     rows = features.feature_rows(smoothed)
     splits = features.month_split(rows)
-    return stage_counts(
+    return metrics.stage_counts(
         spark,
         {"raw": raw, "cleaned": cleaned, "series": demand, "features": rows},
         splits,
@@ -206,31 +210,21 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_tree_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region 0-29, its boosted-tree settings from the tuning results, or the fixed defaults."""
-    from regioncast.operators.boosting import resolve_params
-
-    return resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    return boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
 
 
 def _trained(spark: SparkSession, data_dir: str, model_dir: str, causal: bool = False):
     """(splits, summary) after training both models of every eligible region into ``model_dir``."""
-    from regioncast.operators.boosting import resolve_params
-    from regioncast.plans.training import train_models
-    from regioncast.session import cut_lineage
-
     splits = fc.features_for(spark, data_dir, causal=causal)
-    params = resolve_params(fc.table(spark, data_dir, "tuning_results"))
-    summary = cut_lineage(train_models(splits, params, model_dir))
+    params = boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    summary = cut_lineage(training.train_models(splits, params, model_dir))
     return splits, summary, params
 
 
 def fit_seasonal_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the hourly seasonal model of every eligible region, save it, and give its in-sample fit."""
-    from regioncast.operators import seasonal
-    from regioncast.plans.training import seasonal_history
-    from regioncast.sources.models import load_model_table
-
     model_dir = model_dir or new_work_dir(spark, "models")
-    history = seasonal_history(fc.features_for(spark, data_dir))
+    history = training.seasonal_history(fc.features_for(spark, data_dir))
     save_model_table(seasonal.fit_seasonal(history), model_dir, "prophet")
     models = load_model_table(spark, model_dir, "prophet")
     return seasonal.forecast(history, models, ds="ds", out="yhat", how="inner").select("region", "ds", "y", "yhat")
@@ -238,34 +232,26 @@ def fit_seasonal_models(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def seasonal_hourly_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every train and test row of the eligible regions with its hour's seasonal forecast."""
-    from regioncast.operators import seasonal
-    from regioncast.plans.training import seasonal_history, with_trend
-    from regioncast.sources.models import load_model_table
-
     model_dir = model_dir or new_work_dir(spark, "models")
     splits = fc.features_for(spark, data_dir)
-    save_model_table(seasonal.fit_seasonal(seasonal_history(splits)), model_dir, "prophet")
+    save_model_table(seasonal.fit_seasonal(training.seasonal_history(splits)), model_dir, "prophet")
     models = load_model_table(spark, model_dir, "prophet")
     rows = splits.join(F.broadcast(models.select("region")), "region", "left_semi")
-    return with_trend(rows, models).select(TS, "region", "split", "prophet_trend")
+    return training.with_trend(rows, models).select(TS, "region", "split", "prophet_trend")
 
 
 def fit_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save the boosted trees of every eligible region: trees, rows fitted, in-sample MAPE."""
-    from regioncast.plans.training import fit_summary
-
     model_dir = model_dir or new_work_dir(spark, "models")
     _, summary, params = _trained(spark, data_dir, model_dir)
-    return fit_summary(spark, summary, params, model_dir)
+    return training.fit_summary(spark, summary, params, model_dir)
 
 
 def score_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every scored test row with the prediction of its region's saved trees."""
-    from regioncast.plans.training import test_predictions
-
     model_dir = model_dir or new_work_dir(spark, "models")
     splits, _, _ = _trained(spark, data_dir, model_dir)
-    return test_predictions(splits, model_dir).select(TS, "region", "total_pickups", "prediction")
+    return training.test_predictions(splits, model_dir).select(TS, "region", "total_pickups", "prediction")
 
 
 def train_region_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -277,75 +263,58 @@ def train_region_models(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 def evaluate_region_models(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Test-month MAPE per region from the saved models, ranked best first; writes the metrics table."""
-    from regioncast.plans.training import evaluate_models
-
     model_dir = model_dir or new_work_dir(spark, "models")
     out_dir = out_dir or new_work_dir(spark, "metrics")
     splits, _, _ = _trained(spark, data_dir, model_dir)
-    result = evaluate_models(splits, model_dir)
+    result = training.evaluate_models(splits, model_dir)
     result.orderBy("mape", "region").coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
-    return spark.read.schema("region int, mape double, rank int").option("header", True).csv(out_dir)
+    written = spark.read.schema("region int, mape double, rank int").option("header", True).csv(out_dir)
+    summary = metrics.macro_mape(written).first()
+    log.info("unweighted mean MAPE over %s regions: %s", summary["regions"], summary["mean_mape"])
+    return written
 
 
 def macro_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unweighted mean of the per-region test MAPE, with the best and worst regions."""
-    from regioncast.operators.metrics import macro_mape as summarise
-
-    return summarise(evaluate_region_models(spark, data_dir))
+    return metrics.macro_mape(evaluate_region_models(spark, data_dir))
 
 
 def causal_forecast_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train and evaluate on the leakage-free features; models are saved apart from the leaky ones."""
-    from regioncast.plans.training import evaluate_models
-
     model_dir = model_dir or new_work_dir(spark, "causal_models")
     splits, _, _ = _trained(spark, data_dir, model_dir, causal=True)
-    return evaluate_models(splits, model_dir)
+    return training.evaluate_models(splits, model_dir)
 
 
 # ---- catalogue --------------------------------------------------------------------------------
 
 def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered name, its latest version and the run that registered it."""
-    from regioncast.operators.catalog import latest_versions
-
-    return latest_versions(fc.table(spark, data_dir, "model_registry"))
+    return catalog.latest_versions(fc.table(spark, data_dir, "model_registry"))
 
 
 def region_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the latest seasonal and tree model entries, paired on the region."""
-    from regioncast.operators.catalog import latest_versions, model_pairs
-
-    return model_pairs(latest_versions(fc.table(spark, data_dir, "model_registry")))
+    return catalog.model_pairs(catalog.latest_versions(fc.table(spark, data_dir, "model_registry")))
 
 
 def register_region_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Train, then append each region's two new models to the catalogue; returns the appended rows."""
-    import uuid
-
-    from regioncast.operators.catalog import incomplete_regions, registration_rows
-    from regioncast.sources.catalog_store import CatalogStore
-
     work_dir = work_dir or new_work_dir(spark, "registry")
     model_dir = f"{work_dir}/models"
     _, summary, _ = _trained(spark, data_dir, model_dir)
-    missing = incomplete_regions(summary).count()
+    missing = [r["region"] for r in catalog.incomplete_regions(summary).collect()]
     if missing:
-        print(f"regions lacking a model kind, not registered: {missing}")
+        log.warning("regions lacking a seasonal or tree model, not registered: %s", sorted(missing))
     store = CatalogStore(spark, f"{work_dir}/catalog", seed=fc.table(spark, data_dir, "model_registry"))
     batch = uuid.uuid4().hex
-    rows = registration_rows(store.read(), summary, {"prophet": f"{model_dir}/prophet", "xgboost": f"{model_dir}/xgboost"}, batch)
+    rows = catalog.registration_rows(store.read(), summary, {"prophet": f"{model_dir}/prophet", "xgboost": f"{model_dir}/xgboost"}, batch)
     store.append(rows, batch)
     return store.batch(batch)
 
 
 def log_preprocessors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Record the scaler and centre tables in the catalogue as unversioned artifacts."""
-    import uuid
-
-    from regioncast.operators.catalog import preprocessor_rows
-    from regioncast.sources.catalog_store import CatalogStore
-
     work_dir = work_dir or new_work_dir(spark, "registry")
     centres, scaler = fc.saved_regions(spark, data_dir)
     for name, df in (("coord_scaler", scaler), ("region_centers", centres)):
@@ -355,7 +324,7 @@ def log_preprocessors(spark: SparkSession, data_dir: str, work_dir: str | None =
     save_model_table(centres, f"{work_dir}/artifacts", "kmeans")
     store = CatalogStore(spark, f"{work_dir}/catalog", seed=fc.table(spark, data_dir, "model_registry"))
     batch = uuid.uuid4().hex
-    rows = preprocessor_rows(spark, {"scaler": f"{work_dir}/artifacts/scaler", "kmeans": f"{work_dir}/artifacts/kmeans"}, batch)
+    rows = catalog.preprocessor_rows(spark, {"scaler": f"{work_dir}/artifacts/scaler", "kmeans": f"{work_dir}/artifacts/kmeans"}, batch)
     store.append(rows, batch)
     return store.batch(batch)
 
@@ -381,8 +350,6 @@ def extract_region_series(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def monthly_incremental_series(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge every monthly file, in name order, into stored bucket counts; return the demand series."""
-    from regioncast.plans import incremental
-
     table_dir = table_dir or new_work_dir(spark, "incremental_counts")
     trips_path = f"{data_dir.rstrip('/')}/trips.parquet"
     centres, scaler = fc.saved_regions(spark, data_dir)
@@ -411,11 +378,6 @@ def model_table_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | No
     One row per region and kind (region null for the scaler and the clusterer): the number of
     inputs scored and the largest absolute difference between original and reloaded outputs.
     """
-    from regioncast.operators import boosting, seasonal
-    from regioncast.plans import training
-    from regioncast.session import cut_lineage
-    from regioncast.sources.models import load_model_table
-
     work_dir = work_dir or new_work_dir(spark, "roundtrip")
     trips = cut_lineage(fc.cleaned_trips(spark, data_dir))
 
@@ -476,18 +438,13 @@ def model_table_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | No
 
 def run_forecast_stages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run every stage from raw trip files to registered models (resuming in ``work_dir``); per-region metrics."""
-    from regioncast.plans.stages import run_forecast_stages as run
-
     work_dir = work_dir or new_work_dir(spark, "forecast_stages")
-    return run(spark, data_dir, work_dir)
+    return run_stages(spark, data_dir, work_dir)
 
 
 def seasonal_residual_evaluation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Test-month MAPE per region of the additive hybrid (seasonal share + tree residual), ranked."""
-    from regioncast.operators.boosting import resolve_params
-    from regioncast.plans.training import residual_evaluation
-
     model_dir = model_dir or new_work_dir(spark, "residual_models")
     splits = fc.features_for(spark, data_dir)
-    params = resolve_params(fc.table(spark, data_dir, "tuning_results"))
-    return residual_evaluation(splits, params, model_dir)
+    params = boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    return training.residual_evaluation(splits, params, model_dir)

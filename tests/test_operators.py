@@ -320,3 +320,14 @@ def test_stage_text_header_must_hold_declared_columns(spark, tmp_path):
     tables.write_stage_csv(df.drop("avg_pickups"), str(tmp_path / "short"))
     with pytest.raises(ValueError):
         tables.read_stage_csv(spark, str(tmp_path / "short"), SERIES_SCHEMA)
+
+
+def test_one_pass_smoothing_equals_score_pick_and_smooth(spark):
+    df = series_frame(spark, Y + [7, 1, 9]).unionByName(series_frame(spark, [3, 8, 8, 2, 30, 4], region=1)).unionByName(
+        series_frame(spark, [5], region=2))
+    for causal in (False, True):
+        best = smoothing.best_alpha(smoothing.alpha_scores(df, causal=causal))
+        a = smoothing.smooth(df, best).orderBy("region", TS).collect()
+        b = smoothing.smooth_with_best_alpha(df, causal=causal).orderBy("region", TS).collect()
+        assert [tuple(r) for r in a] == [tuple(r) for r in b]
+        assert {r["region"] for r in b} == {0, 1}

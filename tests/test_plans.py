@@ -47,3 +47,9 @@ def test_every_window_has_a_partition_key(spark, small_dir, name):
     assert specs
     for first in specs:
         assert first.startswith("region"), first
+
+
+def test_feature_table_shuffles_once_on_region(spark, small_dir):
+    plan = _plan(fc.feature_table(fc.demand_series(spark, small_dir), persist=False))
+    shuffles = re.findall(r"Arguments: (hashpartitioning\([^)]*\)|rangepartitioning\([^)]*\)|SinglePartition)", plan)
+    assert len(shuffles) == 1 and shuffles[0].startswith("hashpartitioning(region")
