@@ -257,7 +257,10 @@ def score_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None
 def train_region_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save both models of every region with train and test rows: rows fitted and in-sample MAPE per kind."""
     model_dir = model_dir or new_work_dir(spark, "models")
-    _, summary, _ = _trained(spark, data_dir, model_dir)
+    splits, summary, _ = _trained(spark, data_dir, model_dir)
+    skipped = [r["region"] for r in training.skipped_regions(splits).collect()]
+    if skipped:
+        log.warning("regions skipped for lacking train or test rows: %s", sorted(skipped))
     return summary
 
 
