@@ -7,12 +7,12 @@ new folder of the shared checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 import logging
 import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from regioncast import config
 from regioncast.operators import boosting, catalog, cleaning, features, metrics, regions, seasonal, series, smoothing
 from regioncast.plans import forecast as fc
@@ -243,8 +243,8 @@ def seasonal_hourly_forecast(spark: SparkSession, data_dir: str, model_dir: str
 def fit_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit and save the boosted trees of every eligible region: trees, rows fitted, in-sample MAPE."""
     model_dir = model_dir or new_work_dir(spark, "models")
-    _, summary, params = _trained(spark, data_dir, model_dir)
-    return training.fit_summary(spark, summary, params, model_dir)
+    _, summary, _ = _trained(spark, data_dir, model_dir)
+    return training.fit_summary(spark, summary, model_dir)
 
 
 def score_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

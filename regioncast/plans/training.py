@@ -93,7 +93,7 @@ def evaluate_models(splits: DataFrame, model_dir: str) -> DataFrame:
     return metrics.ranked(metrics.mape_by_region(scored)).select(F.col("region").cast("int"), "mape", "rank")
 
 
-def fit_summary(spark: SparkSession, summary: DataFrame, params: DataFrame, model_dir: str) -> DataFrame:
+def fit_summary(spark: SparkSession, summary: DataFrame, model_dir: str) -> DataFrame:
     """Per region: trees fitted (without the starting leaf), rows fitted and in-sample MAPE."""
     trees = load_model_table(spark, model_dir, "xgboost")
     counts = trees.where(F.col("tree") > 0).groupBy("region").agg(F.countDistinct("tree").cast("int").alias("trees"))
