@@ -1,13 +1,35 @@
-"""Connected components of an edge table, as repeated Spark joins."""
+"""Connected components, of an edge table by repeated Spark joins and of a few rows in memory."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regioncast.session import cut_lineage
 
 
+BROADCAST_ROWS = 1_000_000
+
+
+def if_small(keys: DataFrame) -> DataFrame:
+    """``keys``, a few numbers a row, marked for broadcast if it has been counted to fit; beyond that Spark shuffles both sides."""
+    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+
+
+def local_roots(count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The lowest row each of ``count`` rows is connected with by the pairs (one, two)."""
+    root = np.arange(count)
+    while True:
+        low = root.copy()
+        np.minimum.at(low, one, root[two])
+        np.minimum.at(low, two, root[one])
+        low = np.minimum(low, low[low])
+        if (low == root).all():
+            return root
+        root = low
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); component is the smallest node reachable.
 

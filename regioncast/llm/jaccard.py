@@ -10,7 +10,7 @@ third set, a pivot. The join uses that at three levels:
    bounds the sizes of partners: a text joins the region's size band and the next one.
 2. Regions that are still large split around sampled members: every text goes to the cell of its nearest
    member and, within twice the radius of the boundary, to the neighbouring cells as well. This repeats
-   until cells fit a task; cells that no longer shrink are compared block by block.
+   until cells fit a task; cells that this would not divide are compared block by block.
 3. Inside a cell all pairs are compared exactly and leave as a spanning forest, never as pairs.
 """
 
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regioncast.llm.components import connected_components
+from regioncast.llm.components import connected_components, if_small, local_roots
 from regioncast.llm.words import Hasher
 from regioncast.session import cut_lineage
 
@@ -117,21 +117,6 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return total
 
 
-def _forest(ids: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
-    """Edges that connect what the symmetric matrix ``linked`` connects."""
-    edges, seen = [], np.zeros(len(ids), bool)
-    for start in range(len(ids)):
-        if seen[start]:
-            continue
-        seen[start], queue = True, [start]
-        while queue:
-            for j in np.flatnonzero(linked[queue.pop()] & ~seen):
-                seen[j] = True
-                queue.append(j)
-                edges.append((int(ids[start]), int(ids[j])))
-    return edges
-
-
 def _regions(batches, columns: int):
     """Lists of rows with equal leading values, from batches sorted by their first ``columns`` columns."""
     key, held = None, []
@@ -153,22 +138,27 @@ def _by_region(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _plausible(rows: DataFrame, percent: int) -> DataFrame:
-    """Members that may have a partner in their region, judged by their rarest shingles alone."""
+    """Cells of members that may link, judged by half of each hash of their rarest shingles.
+
+    Halves can only make two texts look more alike. A cell is named by its members, so regions that find the same ones agree.
+    """
     def judge(batches):
-        for (pivot, band), held in _regions(batches, 2):
+        for _, held in _regions(batches, 2):
             n = np.array([h[1] for h in held])
-            sets = [h[2] for h in held]
+            sets = [np.unique(h[2]) for h in held]
             left = n - np.array([len(s) for s in sets])
             need = np.ceil(percent * (n[:, None] + n[None, :]) / (100 + percent) - 1e-9)
-            may = overlaps(sets) + np.maximum(left[:, None], left[None, :]) >= need
-            np.fill_diagonal(may, False)
-            keep = [h[0] for h, k in zip(held, may.any(axis=1), strict=True) if k]
-            if keep:
-                yield pa.RecordBatch.from_pydict({"pivot": pa.array([pivot] * len(keep), pa.int64()),
-                                                  "band": pa.array([band] * len(keep), pa.int32()),
-                                                  "doc_id": pa.array(keep, pa.int64())})
+            one, two = np.nonzero(np.triu(overlaps(sets) + np.maximum(left[:, None], left[None, :]) >= need, 1))
+            root = local_roots(len(held), one, two)
+            cells: dict[int, list[int]] = {}
+            for i in np.union1d(one, two).tolist():
+                cells.setdefault(int(root[i]), []).append(held[i][0])
+            if cells:
+                yield pa.RecordBatch.from_pydict({
+                    "cell": pa.array([hash(tuple(sorted(c))) for c in cells.values() for _ in c], pa.int64()),
+                    "doc_id": pa.array([i for c in cells.values() for i in c], pa.int64())})
 
-    return _by_region(rows, ["pivot", "band"]).mapInArrow(judge, "pivot long, band int, doc_id long")
+    return _by_region(rows, ["pivot", "band"]).mapInArrow(judge, "cell long, doc_id long")
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -198,12 +188,12 @@ def _split(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 for p in known[cell]:
                     common = np.isin(own, p, assume_unique=True).sum()
                     far.append(1 - common / (len(own) + len(p) - common))
-                out += [(cell * 1000003 + j + 1 & (1 << 62) - 1, doc) for j, d in enumerate(far)
+                out += [(cell, hash((cell, j)), doc) for j, d in enumerate(far)
                         if d <= min(far) + 2 * radius + 1e-9]
-            yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.int64()) for k in (0, 1)], ["cell", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array([o[k] for o in out], pa.int64()) for k in range(3)], ["parent", "cell", "doc_id"])
 
     return (cells.join(sets, "doc_id").join(pivots, "cell").select("cell", "doc_id", "shingles", "pivots")
-            .mapInArrow(place, "cell long, doc_id long"))
+            .mapInArrow(place, "parent long, cell long, doc_id long"))
 
 
 def _blocks(cells: DataFrame, rows: int) -> DataFrame:
@@ -223,18 +213,26 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, words: int, percen
                          cell_rows: int = CELL_ROWS) -> DataFrame:
     """Edges (a, b) between representatives that connect exactly what links of ``percent`` connect."""
     first = F.col("n") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
-    tokens = members.select("doc_id", "n", F.explode(F.slice("rarest", F.lit(1), first)).alias("token"))
+    tokens = members.select("doc_id", "n", first.alias("first"), F.posexplode("rarest").alias("place", "token"))
     pivots = (tokens.groupBy("token").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
               .where("pivot < last").select("token", "pivot"))
+    # Partners share one of the first shingles, and in the longer list one more for each that it adds to the smaller text.
+    enough = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 20)
+    early = F.when(F.col("place") < F.col("first"), F.col("pivot"))
+    shared = (tokens.join(pivots, "token").groupBy("doc_id", "n").agg(F.count("*").alias("common"), F.collect_set(early).alias("pivots"))
+              .where(F.col("common") >= enough))
     band = F.floor(F.log("n") / -np.log(percent / 100 - 1e-9)).cast("int")
-    regions = cut_lineage(tokens.join(pivots, "token").select("pivot", "doc_id", band.alias("own")).distinct()
-                          .select("pivot", "doc_id", F.explode(F.array("own", F.col("own") + 1)).alias("band")))
-    sized = regions.join(regions.groupBy("pivot", "band").agg(F.count("*").alias("members")).where("members > 1"),
-                         ["pivot", "band"])
-    small = _plausible(sized.where(F.col("members") <= cell_rows).join(members, "doc_id")
-                       .select("pivot", "band", "doc_id", "n", "rarest"), percent)
-    cells = cut_lineage(small.unionByName(sized.where(F.col("members") > cell_rows).select("pivot", "band", "doc_id"))
-                        .select(F.xxhash64("pivot", "band").alias("cell"), "doc_id"))
+    regions = cut_lineage(shared.select("doc_id", band.alias("own"), F.explode("pivots").alias("pivot"))
+                          .select("pivot", "doc_id", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band")))
+    # Two texts of the same band meet there, so the next band matters only if it has texts of its own.
+    useful = (regions.groupBy("pivot", "band").agg(F.count("*").alias("members"), F.max("own").alias("top"))
+              .where("members > 1 and top = band").drop("top"))
+    sized = cut_lineage(regions.join(useful, ["pivot", "band"]).drop("own"))
+    half = F.transform("rarest", lambda h: F.shiftright(h, 32).cast("int"))
+    small = _plausible(members.join(if_small(sized.where(F.col("members") <= cell_rows)), "doc_id")
+                       .select("pivot", "band", "doc_id", "n", half.alias("rarest")), percent)
+    large = sized.where(F.col("members") > cell_rows).select(F.xxhash64("pivot", "band").alias("cell"), "doc_id")
+    cells = cut_lineage(small.unionByName(large).distinct())
 
     def shingle(batches):
         hasher = Hasher(fold_case=True)
@@ -249,7 +247,7 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, words: int, percen
                                                          pa.array(np.concatenate(sets)))})
                 row += count
 
-    sets = cut_lineage(docs.select("doc_id", "text").join(cells.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = cut_lineage(docs.select("doc_id", "text").join(if_small(cells.select("doc_id").distinct()), "doc_id", "left_semi")
                        .mapInArrow(shingle, "doc_id long, shingles array<long>"))
     done, cells = [], _with_size(cells)
     for _ in range(MAX_SPLITS):
@@ -257,11 +255,13 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, words: int, percen
         if large.isEmpty():
             break
         done.append(cells.where(F.col("members") <= cell_rows).select("cell", "doc_id"))
-        cells = _with_size(cut_lineage(_split(large, sets, percent)))
-    else:
-        done.append(_blocks(cells.where(F.col("members") > cell_rows), cell_rows))
-        cells = cells.where(F.col("members") <= cell_rows)
-    done.append(cells.select("cell", "doc_id"))
+        parts = cut_lineage(_split(large, sets, percent))
+        # Where most members lie near every boundary, the parts hold more than they divide.
+        useful = (parts.groupBy(F.col("parent").alias("cell")).agg(F.count("*").alias("placed"))
+                  .join(large.select("cell", "members").distinct(), "cell").where("placed <= 2 * members").select("cell"))
+        done.append(_blocks(large.join(useful, "cell", "left_anti"), cell_rows))
+        cells = _with_size(parts.join(useful.withColumnRenamed("cell", "parent"), "parent", "left_semi").select("cell", "doc_id"))
+    done += [_blocks(cells.where(F.col("members") > cell_rows), cell_rows), cells.where(F.col("members") <= cell_rows).select("cell", "doc_id")]
     leaves = done[0]
     for more in done[1:]:
         leaves = leaves.unionAll(more)
@@ -269,11 +269,12 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, words: int, percen
     def compare(batches):
         for _, held in _regions(batches, 1):
             ids = np.array([h[0] for h in held])
-            edges = _forest(ids, _linked([h[2] for h in held], percent)) if len(ids) > 1 else []
-            if edges:
-                yield pa.RecordBatch.from_arrays([pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)], ["a", "b"])
+            one, two = np.nonzero(np.triu(_linked([h[2] for h in held], percent), 1))
+            if len(one):
+                some = np.union1d(one, two)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[local_roots(len(ids), one, two)][some])], ["a", "b"])
 
-    return (_by_region(leaves.join(sets, "doc_id").select("cell", "doc_id", F.size("shingles").alias("n"), "shingles"),
+    return (_by_region(sets.join(if_small(leaves), "doc_id").select("cell", "doc_id", F.size("shingles").alias("n"), "shingles"),
                        ["cell"]).mapInArrow(compare, "a long, b long"))
 
 
@@ -288,7 +289,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80, cell_
     """
     members = cut_lineage(_members(docs, words, percent))
     classes = members.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("class_id"))
-    first = members.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    first = members.join(if_small(classes.select(F.col("class_id").alias("doc_id"))), "doc_id", "left_semi")
     found = connected_components(near_duplicate_links(docs, first, words, percent, cell_rows))
     return (members.select("doc_id", "n", "key").join(classes, ["key", "n"], "left")
             .join(found.withColumnRenamed("node", "class_id"), "class_id", "left")

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regioncast.llm.components import connected_components
+from regioncast.llm.components import connected_components, local_roots
 from regioncast.session import cut_lineage
 
 TREES = 8
@@ -61,19 +61,6 @@ def _first_meetings(cells: list[np.ndarray], one: np.ndarray, two: np.ndarray, c
     return fresh
 
 
-def _roots(count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """The lowest row each row is connected with."""
-    root = np.arange(count)
-    while True:
-        low = root.copy()
-        np.minimum.at(low, one, root[two])
-        np.minimum.at(low, two, root[one])
-        low = np.minimum(low, low[low])
-        if (low == root).all():
-            return root
-        root = low
-
-
 def near_vectors(table: DataFrame, cosine: float = 0.9, trees: int = TREES, spill: float = SPILL,
                  leaf_rows: int = LEAF_ROWS, training_vectors: int = TRAINING_VECTORS) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``table`` (vec_id, embedding).
@@ -141,7 +128,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, trees: int = TREES, spil
             one, two = one[fresh], two[fresh]
             links = np.bincount(one, copies[two], len(ids)) + np.bincount(two, copies[one], len(ids))
             some = np.flatnonzero(links)
-            return pa.RecordBatch.from_pydict({"a": pa.array(ids[some]), "b": pa.array(ids[_roots(len(ids), one, two)][some]),
+            return pa.RecordBatch.from_pydict({"a": pa.array(ids[some]), "b": pa.array(ids[local_roots(len(ids), one, two)][some]),
                                                "links": pa.array(links[some].astype(np.int64))})
 
         key, held = None, []
