@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regioncast.llm.components import if_small
 from regioncast.llm.words import WORD_MATCH
 from regioncast.session import cut_lineage
 
@@ -84,7 +85,7 @@ def beside_next(docs: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> D
     rows = docs.withColumn("_block", F.floor(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 60))) / BLOCK_ROWS))
     firsts = cut_lineage(rows.groupBy(F.col("_block").alias("id")).agg(F.min("doc_id").alias("first")))
     heads = firsts.join(_previous(firsts.select("id")), "id").select("first", F.col("before").alias("_block"))
-    again = rows.drop("_block").join(heads, F.col("doc_id").eqNullSafe(F.col("first"))).drop("first")
+    again = rows.drop("_block").join(if_small(heads), F.col("doc_id").eqNullSafe(F.col("first"))).drop("first")
     both = prepare(rows.withColumn("_head", F.lit(False)).unionByName(again.withColumn("_head", F.lit(True))))
     own = [c for c in both.columns if c not in ("_block", "_head")]
     order = Window.partitionBy("_block").orderBy("_head", "doc_id")
