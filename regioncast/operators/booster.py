@@ -213,8 +213,9 @@ def fit(
             Hn = np.bincount(node_of_row, weights=h, minlength=len(feat_of))
             active = np.concatenate([lc[split], rc[split]])
         n_nodes = len(feat_of)
-        Gn = np.bincount(node_of_row, weights=g, minlength=n_nodes)
-        Hn = np.bincount(node_of_row, weights=h, minlength=n_nodes)
+        # Splits come from the sampled rows, leaf values from all rows, so that no tree raises the loss.
+        Gn = np.bincount(node_of_row, weights=pred - y, minlength=n_nodes)
+        Hn = np.bincount(node_of_row, minlength=n_nodes)
         feat_arr = np.array(feat_of, dtype=np.int64)
         value = np.where(feat_arr < 0, -_soft(Gn, alpha) / (Hn + lam) * learning_rate, 0.0)
         pred = pred + value[node_of_row]

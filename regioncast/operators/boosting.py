@@ -95,7 +95,7 @@ def fit_trees(
         pdf = pdf.sort_values(ts, kind="stable")
         X = pdf[feats].to_numpy(dtype=np.float64)
         y = pdf[target].to_numpy(dtype=np.float64)
-        opts = settings.get(region) or booster_settings({})
+        opts = settings.get(region) or booster_settings(config.DEFAULT_TREE_PARAMS)
         nodes, _, _ = booster.fit(X, y, seed=seed, **opts)
         nodes.insert(0, key, np.int32(region))
         return nodes

@@ -8,6 +8,8 @@ aggregate, so a hot pickup spot never concentrates rows in one task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,6 @@ from pyspark.sql import types as T
 from regioncast import config
 
 POINT_COLUMNS = ("pickup_longitude", "pickup_latitude")
-MAX_CENTRES = 10_000
 
 SCALER_SCHEMA = T.StructType(
     [
@@ -69,11 +70,9 @@ def standardized(points: DataFrame, scaler: DataFrame, columns=POINT_COLUMNS, ou
 
 
 def centres_in_z(centres: DataFrame, scaler: DataFrame) -> list[tuple[int, float, float]]:
-    """Centres as (region, z_lon, z_lat), collected (k rows, checked)."""
+    """Centres as (region, z_lon, z_lat) in order of region, collected: one row per region."""
     (m_lon, s_lon), (m_lat, s_lat) = scaler_params(scaler)
-    rows = centres.select("region", "center_lon", "center_lat").limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
+    rows = centres.select("region", "center_lon", "center_lat").collect()
     return sorted(
         (int(r["region"]), (float(r["center_lon"]) - m_lon) / s_lon, (float(r["center_lat"]) - m_lat) / s_lat)
         for r in rows
@@ -83,16 +82,21 @@ def centres_in_z(centres: DataFrame, scaler: DataFrame) -> list[tuple[int, float
 def nearest_centre(zc: list[tuple[int, float, float]], z_lon: Column, z_lat: Column) -> Column:
     """Id of the nearest centre in z-space; an exact tie goes to the lower id.
 
-    ``array_min`` over (squared distance, id) structs orders by distance, then id.
+    The centres are data of one function over Arrow batches, so no generated code grows with their number.
     """
-    cands = [
-        F.struct(
-            ((z_lon - F.lit(cx)) * (z_lon - F.lit(cx)) + (z_lat - F.lit(cy)) * (z_lat - F.lit(cy))).alias("d"),
-            F.lit(rid).alias("id"),
-        )
-        for rid, cx, cy in zc
-    ]
-    return F.array_min(F.array(*cands))["id"]
+    ids, x, y = (np.array(v) for v in zip(*sorted(zc)))
+
+    @F.pandas_udf("int")
+    def nearest(lon: pd.Series, lat: pd.Series) -> pd.Series:
+        out = np.empty(len(lon), np.int32)
+        step = max(1, (1 << 20) // len(ids))
+        for low in range(0, len(lon), step):
+            dx = lon.to_numpy()[low:low + step, None] - x
+            dy = lat.to_numpy()[low:low + step, None] - y
+            out[low:low + step] = ids[np.argmin(dx * dx + dy * dy, axis=1)]
+        return pd.Series(out)
+
+    return nearest(z_lon, z_lat)
 
 
 def assign_regions(trips: DataFrame, centres: DataFrame, scaler: DataFrame, out: str = "region") -> DataFrame:

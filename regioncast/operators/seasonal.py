@@ -149,7 +149,6 @@ def fit_seasonal(hourly: DataFrame, key: str = "region", ds: str = "ds", y: str
     return spread.groupBy(key).applyInPandas(fit_group, schema=MODEL_SCHEMA.replace("region", key, 1))
 
 
-MAX_MODELS = 100_000
 _COEF_COLUMNS = (
     "t0_days", "t_span_days", "y_scale", "k", "m", "changepoints", "deltas", "f_period", "f_harmonic", "f_sin", "betas",
 )
@@ -168,10 +167,8 @@ def predict_series(model: dict, ds: np.ndarray) -> np.ndarray:
 
 
 def collect_models(models: DataFrame, key: str = "region") -> dict[int, dict]:
-    """Coefficient rows by region, collected (one row per region; the count is checked)."""
-    rows = models.select(key, *_COEF_COLUMNS).limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} seasonal models")
+    """Coefficient rows by region, collected: one row per region."""
+    rows = models.select(key, *_COEF_COLUMNS).collect()
     return {int(r[key]): r.asDict() for r in rows}
 
 

@@ -7,6 +7,7 @@ new folder of the shared checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 
@@ -18,7 +19,7 @@ from regioncast.operators import boosting, catalog, cleaning, features, metrics,
 from regioncast.plans import forecast as fc
 from regioncast.plans import incremental, training
 from regioncast.plans.stages import run_forecast_stages as run_stages
-from regioncast.session import cut_lineage, new_work_dir
+from regioncast.session import checkpoint_root, cut_lineage, new_work_dir
 from regioncast.sources import tables
 from regioncast.sources.catalog_store import CatalogStore
 from regioncast.sources.models import load_model_table, save_model_table
@@ -221,6 +222,13 @@ def _trained(spark: SparkSession, data_dir: str, model_dir: str, causal: bool =
     return splits, summary, params
 
 
+def _splits_to_score(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """The feature rows; models are trained into ``model_dir`` only if it holds none yet."""
+    if all(tables.path_exists(spark, f"{model_dir}/{kind}") for kind in ("prophet", "xgboost")):
+        return fc.features_for(spark, data_dir)
+    return _trained(spark, data_dir, model_dir)[0]
+
+
 def fit_seasonal_models(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the hourly seasonal model of every eligible region, save it, and give its in-sample fit."""
     model_dir = model_dir or new_work_dir(spark, "models")
@@ -248,9 +256,9 @@ def fit_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 def score_region_trees(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Every scored test row with the prediction of its region's saved trees."""
+    """Every scored test row with the prediction of its region's saved trees, those in ``model_dir`` if it has any."""
     model_dir = model_dir or new_work_dir(spark, "models")
-    splits, _, _ = _trained(spark, data_dir, model_dir)
+    splits = _splits_to_score(spark, data_dir, model_dir)
     return training.test_predictions(splits, model_dir).select(TS, "region", "total_pickups", "prediction")
 
 
@@ -265,15 +273,18 @@ def train_region_models(spark: SparkSession, data_dir: str, model_dir: str | Non
 
 
 def evaluate_region_models(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Test-month MAPE per region from the saved models, ranked best first; writes the metrics table."""
+    """Test-month MAPE per region from the saved models, ranked best first.
+
+    Models in ``model_dir`` are scored as they are. Writes the metrics table to ``out_dir``, and the
+    unweighted mean beside it under the same name with ``-mean``.
+    """
     model_dir = model_dir or new_work_dir(spark, "models")
     out_dir = out_dir or new_work_dir(spark, "metrics")
-    splits, _, _ = _trained(spark, data_dir, model_dir)
+    splits = _splits_to_score(spark, data_dir, model_dir)
     result = training.evaluate_models(splits, model_dir)
     result.orderBy("mape", "region").coalesce(1).write.mode("errorifexists").option("header", True).csv(out_dir)
     written = spark.read.schema("region int, mape double, rank int").option("header", True).csv(out_dir)
-    summary = metrics.macro_mape(written).first()
-    log.info("unweighted mean MAPE over %s regions: %s", summary["regions"], summary["mean_mape"])
+    metrics.macro_mape(written).coalesce(1).write.option("header", True).csv(f"{out_dir}-mean")
     return written
 
 
@@ -301,10 +312,17 @@ def region_model_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.model_pairs(catalog.latest_versions(fc.table(spark, data_dir, "model_registry")))
 
 
+def _registry_dir(spark: SparkSession, data_dir: str) -> str:
+    return f"{checkpoint_root(spark)}/regioncast/registry-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+
+
 def register_region_models(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Train, then append each region's two new models to the catalogue; returns the appended rows."""
-    work_dir = work_dir or new_work_dir(spark, "registry")
-    model_dir = f"{work_dir}/models"
+    """Train, then append each region's two new models to the catalogue; returns the appended rows.
+
+    The catalogue in ``work_dir`` lasts across calls; by default each data folder has one under the shared folder.
+    """
+    work_dir = work_dir or _registry_dir(spark, data_dir)
+    model_dir = f"{work_dir}/models-{uuid.uuid4().hex[:12]}"
     _, summary, _ = _trained(spark, data_dir, model_dir)
     missing = [r["region"] for r in catalog.incomplete_regions(summary).collect()]
     if missing:
@@ -318,16 +336,17 @@ def register_region_models(spark: SparkSession, data_dir: str, work_dir: str | N
 
 def log_preprocessors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Record the scaler and centre tables in the catalogue as unversioned artifacts."""
-    work_dir = work_dir or new_work_dir(spark, "registry")
+    work_dir = work_dir or _registry_dir(spark, data_dir)
+    artifact_dir = f"{work_dir}/artifacts-{uuid.uuid4().hex[:12]}"
     centres, scaler = fc.saved_regions(spark, data_dir)
     for name, df in (("coord_scaler", scaler), ("region_centers", centres)):
         if df.limit(1).count() == 0:
             raise ValueError(f"{name} is empty; nothing is logged")
-    save_model_table(scaler, f"{work_dir}/artifacts", "scaler")
-    save_model_table(centres, f"{work_dir}/artifacts", "kmeans")
+    save_model_table(scaler, artifact_dir, "scaler")
+    save_model_table(centres, artifact_dir, "kmeans")
     store = CatalogStore(spark, f"{work_dir}/catalog", seed=fc.table(spark, data_dir, "model_registry"))
     batch = uuid.uuid4().hex
-    rows = catalog.preprocessor_rows(spark, {"scaler": f"{work_dir}/artifacts/scaler", "kmeans": f"{work_dir}/artifacts/kmeans"}, batch)
+    rows = catalog.preprocessor_rows(spark, {"scaler": f"{artifact_dir}/scaler", "kmeans": f"{artifact_dir}/kmeans"}, batch)
     store.append(rows, batch)
     return store.batch(batch)
 

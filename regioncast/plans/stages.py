@@ -62,14 +62,24 @@ def source_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256(json.dumps(sorted(entries)).encode()).hexdigest()
 
 
+#: The source tables and parameters that each stage reads itself.
+READS = {
+    "ingest": (["trips"], ["source_files"]),
+    "extract": ([], ["n_regions", "seed", "fill"]),
+    "features": ([], ["train_months", "test_months"]),
+    "train": (["tuning_results"], ["n_regions", "tree_cutoff", "seed"]),
+    "evaluate": ([], []),
+    "register": (["model_registry"], []),
+    "log_preprocessors": ([], []),
+}
+
+
 class StageRun:
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str, params: dict | None = None):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.work_dir = work_dir.rstrip("/")
         self.params = {**DEFAULT_PARAMS, **(params or {})}
-        names = ("trips", "tuning_results", "model_registry")
-        self.source_fp = source_fingerprint(spark, [f"{self.data_dir}/{n}.parquet" for n in names])
         self.ran: list[str] = []
         self.skipped: list[str] = []
 
@@ -81,11 +91,12 @@ class StageRun:
         return tables.latest_json(self.spark, self._marker_dir(stage))
 
     def fingerprint(self, stage: str, upstream: list[str]) -> str:
+        sources, params = READS[stage]
         parts = {
             "stage": stage,
             "version": regioncast.__version__,
-            "params": self.params,
-            "sources": self.source_fp,
+            "params": {p: self.params[p] for p in params},
+            "sources": source_fingerprint(self.spark, [f"{self.data_dir}/{n}.parquet" for n in sources]),
             "upstream": {u: (self.marker(u) or {}).get("fingerprint") for u in upstream},
         }
         return hashlib.sha256(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()
@@ -103,7 +114,8 @@ class StageRun:
         paths = {}
         for name, df in outputs.items():
             folder = f"{self.work_dir}/{stage}/{name}"
-            manifest = tables.publish_parquet(df, folder, fingerprint=fp)
+            # A registered location names one region's folder of a model table.
+            manifest = tables.publish_parquet(df, folder, fingerprint=fp, partition_by=["region"] if name in ("prophet", "xgboost") else None)
             paths[name] = f"{folder}/{manifest['version']}"
         marker = {"fingerprint": fp, "tables": paths}
         tables.write_manifest(self.spark, self._marker_dir(stage), f"{time.time_ns():020d}-{fp[:12]}.json", marker)
@@ -159,9 +171,13 @@ class StageRun:
     def _catalog(self) -> CatalogStore:
         return CatalogStore(self.spark, f"{self.work_dir}/catalog", seed=fc.table(self.spark, self.data_dir, "model_registry"))
 
+    def _batch(self, kind: str, fp: str) -> str:
+        """The same when a stopped stage resumes, another in every work folder."""
+        return f"{kind}-{hashlib.sha256(f'{self.work_dir}/{fp}'.encode()).hexdigest()[:24]}"
+
     def register(self, fp: str) -> dict[str, DataFrame]:
         store = self._catalog()
-        batch = f"register-{fp[:24]}"
+        batch = self._batch("register", fp)
         if batch not in store.batches():
             locations = {k: self.table_path("train", k) for k in ("prophet", "xgboost")}
             rows = catalog.registration_rows(store.read(), self.table("train", "summary"), locations, batch)
@@ -170,7 +186,7 @@ class StageRun:
 
     def log_preprocessors(self, fp: str) -> dict[str, DataFrame]:
         store = self._catalog()
-        batch = f"preprocessors-{fp[:24]}"
+        batch = self._batch("preprocessors", fp)
         if batch not in store.batches():
             for kind in ("scaler", "kmeans"):
                 if self.table("extract", kind).limit(1).count() == 0:

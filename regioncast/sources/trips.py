@@ -8,6 +8,7 @@ columns they use, so wider files or reordered columns change nothing.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,15 +77,32 @@ def read_raw_trips(
 
 
 def read_trip_csv(spark: SparkSession, paths: str | list[str], keep_source: bool = False) -> DataFrame:
-    """Monthly trip CSV files with a header, read as text and bound to the used columns by header name.
+    """Monthly trip CSV files with a header, or folders of them, bound to the used columns by header name.
 
-    No schema is handed to the CSV reader, because it would bind fields by position; the header
-    names decide. A file whose header lacks a used column fails with a clear error.
+    Each file is read by its own header, so files may order their columns differently. A file whose
+    header lacks a used column fails with a clear error.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(paths)
-    missing = [c for c in TRIP_COLUMNS if c not in raw.columns]
-    if missing:
-        raise ValueError(f"trip file header lacks columns: {missing}")
-    if keep_source:
-        raw = raw.withColumn("source_file", F.element_at(F.split(F.input_file_name(), "/"), -1))
-    return typed_trips(raw, keep_source=keep_source)
+    parts = []
+    for file in _csv_files(spark, [paths] if isinstance(paths, str) else paths):
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(file)
+        missing = [c for c in TRIP_COLUMNS if c not in raw.columns]
+        if missing:
+            raise ValueError(f"trip file {file} lacks columns: {missing}")
+        if keep_source:
+            raw = raw.withColumn("source_file", F.lit(file.rsplit("/", 1)[-1]))
+        parts.append(typed_trips(raw, keep_source=keep_source))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _csv_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The files that ``paths`` name, directly, by pattern or as the visible files of a folder."""
+    files = []
+    for name in paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for found in fs.globStatus(path) or []:
+            inside = fs.listStatus(found.getPath()) if found.isDirectory() else [found]
+            files += [s.getPath().toString() for s in inside if not s.getPath().getName().startswith(("_", "."))]
+    if not files:
+        raise FileNotFoundError(f"no trip files in {paths}")
+    return sorted(files)
