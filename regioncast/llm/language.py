@@ -21,6 +21,7 @@ TRAINING_TEXTS = 400
 LONGEST_PIECE = 8
 WORD_CHARS = 24
 ROUNDS = 3
+SLOT_BITS = 20
 STEP = 0x9E3779B97F4A7C15
 UNKNOWN = "und"
 
@@ -43,45 +44,61 @@ class Lattice:
     """All segmentations of words into the pieces; characters outside the vocabulary count as one unknown piece."""
 
     def __init__(self, pieces: list[str]):
-        keys = np.array([self._keys(self._codes([p], len(p)))[0, 0, len(p) - 1] for p in pieces], np.uint64)
-        self.order = np.argsort(keys)
+        keys = np.array([self._keys(self._codes([p], len(p)))[0, len(p) - 1, 0] for p in pieces], np.uint64)
+        slots = self._slots(keys)
+        self.order = np.argsort(slots, kind="stable").astype(np.int32)
         self.keys = keys[self.order]
         self.unknown = len(pieces)
+        used, first, sharing = np.unique(slots[self.order], return_index=True, return_counts=True)
+        self.longest = int(sharing.max(initial=0))
+        self.first = np.full(1 << SLOT_BITS, -1, np.int32)
+        self.first[used] = first
 
     @staticmethod
     def _codes(words: list[str], size: int) -> np.ndarray:
-        return np.array(words, f"<U{size}").view(np.uint32).reshape(len(words), size)
+        """Characters by place and word."""
+        return np.ascontiguousarray(np.array(words, f"<U{size}").view(np.uint32).reshape(len(words), size).T)
 
     @staticmethod
     def _keys(codes: np.ndarray) -> np.ndarray:
-        """Hashes of the substrings from each place, by length less one."""
-        count, size = codes.shape
-        keys, own = np.zeros((count, size, LONGEST_PIECE), np.uint64), np.zeros((count, size), np.uint64)
+        """Hashes of the substrings [start, length - 1, word]; 0 where the word ends before."""
+        size, count = codes.shape
+        keys, own = np.zeros((size, LONGEST_PIECE, count), np.uint64), np.zeros((size, count), np.uint64)
         for length in range(min(size, LONGEST_PIECE)):
-            own[:, :size - length] = (own[:, :size - length] + codes[:, length:] + np.uint64(1)) * np.uint64(STEP)
+            own = (own[:size - length] + codes[length:] + np.uint64(1)) * np.uint64(STEP)
             own ^= own >> np.uint64(29)
-            keys[:, :size - length, length] = own[:, :size - length]
+            keys[:size - length, length] = own
         return keys
 
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (keys & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int32)
+
     def pieces(self, words: list[str], size: int) -> np.ndarray:
-        """Piece id at [word, start, length - 1], or -1."""
+        """Piece id at [start, length - 1, word], or -1; pieces that share a slot lie next to each other."""
         keys = self._keys(self._codes(words, size))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        found = np.where(self.keys[at] == keys, self.order[at], -1)
-        found[:, :, 0] = np.where(found[:, :, 0] < 0, self.unknown, found[:, :, 0])
+        found = np.full(keys.shape, -1, np.int32)
+        first = self.first[self._slots(keys).ravel()]
+        maybe = np.flatnonzero(first >= 0)
+        wanted, first = keys.ravel()[maybe], first[maybe]
+        for step in range(self.longest):
+            at = np.minimum(first + step, len(self.keys) - 1)
+            hit = np.flatnonzero(self.keys[at] == wanted)
+            found.ravel()[maybe[hit]] = self.order[at[hit]]
+        found[:, 0] = np.where(found[:, 0] < 0, self.unknown, found[:, 0])
         return found
 
     @staticmethod
     def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
-        """Summed probability of each prefix, [word, characters, language]; the last row of chances is 0."""
-        count, size, _ = found.shape
-        total = np.zeros((count, size + 1, chances.shape[1]))
-        total[:, 0] = 1
+        """Summed probability of each prefix, [characters, word, language]."""
+        size, _, count = found.shape
+        total = np.zeros((size + 1, count, chances.shape[1]))
+        total[0] = 1
         for end in range(1, size + 1):
             for length in range(1, min(end, LONGEST_PIECE) + 1):
-                own = found[:, end - length, length - 1]
+                own = found[end - length, length - 1]
                 hit = np.flatnonzero(own >= 0)
-                total[hit, end] += total[hit, end - length] * chances[own[hit]]
+                total[end][hit] += total[end - length][hit] * chances[own[hit]]
         return total
 
 
@@ -113,15 +130,15 @@ def fit_pieces(lattice: Lattice, counts: pd.DataFrame, languages: list[str]) ->
             for rows, words, size in by_length(own["word"].tolist()):
                 found = lattice.pieces(words, size)
                 ahead = lattice.forward(found, one)[:, :, 0]
-                behind = np.zeros((len(words), size + 1))
-                behind[:, size] = 1
+                behind = np.zeros((size + 1, len(words)))
+                behind[size] = 1
                 for start in range(size - 1, -1, -1):
                     for length in range(1, min(size - start, LONGEST_PIECE) + 1):
-                        piece = found[:, start, length - 1]
+                        piece = found[start, length - 1]
                         hit = np.flatnonzero(piece >= 0)
-                        part = one[piece[hit], 0] * behind[hit, start + length]
-                        behind[hit, start] += part
-                        np.add.at(expected[:, j], piece[hit], weights[rows[hit]] * ahead[hit, start] * part / ahead[hit, size])
+                        part = one[piece[hit], 0] * behind[start + length][hit]
+                        behind[start][hit] += part
+                        np.add.at(expected[:, j], piece[hit], weights[rows[hit]] * ahead[start][hit] * part / ahead[size][hit])
         chances = expected / expected.sum(axis=0)
     return chances
 
@@ -147,11 +164,10 @@ def identify_languages(docs: DataFrame, examples: DataFrame, pieces: list[str],
                  .groupBy("lang", "word").agg(F.count("*").alias("n")))
         chances = fit_pieces(lattice, words.toPandas(), languages)
     prior = np.log([sizes[k] / sum(sizes.values()) for k in languages])
-    model = spark.sparkContext.broadcast((lattice.keys, lattice.order, lattice.unknown, chances))
+    model = spark.sparkContext.broadcast((lattice, chances))
 
     def score(column: pa.Array) -> pa.Array:
-        reader = Lattice.__new__(Lattice)
-        reader.keys, reader.order, reader.unknown, table = model.value
+        reader, table = model.value
         names, scores = [], []
         for part in Hasher(fold_case=True).texts(column):
             word, keys = pd.factorize(part.hashes)
@@ -165,7 +181,7 @@ def identify_languages(docs: DataFrame, examples: DataFrame, pieces: list[str],
                 runs = [(i, run) for i, w in enumerate(texts) for run in (split_long(w) if len(w) > WORD_CHARS else (w,))]
                 owner = np.fromiter((i for i, _ in runs), np.int64, len(runs))
                 for rows, words, size in by_length([run for _, run in runs]):
-                    np.add.at(logs, owner[rows], np.log(reader.forward(reader.pieces(words, size), table)[:, size] + 1e-300))
+                    np.add.at(logs, owner[rows], np.log(reader.forward(reader.pieces(words, size), table)[size] + 1e-300))
             sums = np.concatenate([np.zeros((1, len(languages))), np.cumsum(logs[word], axis=0)])
             any_letter = np.concatenate([[0], np.cumsum(letters[word])])
             each = sums[part.bounds[1:]] - sums[part.bounds[:-1]] + prior
