@@ -21,6 +21,7 @@ TRAINING_TEXTS = 400
 LONGEST_PIECE = 8
 WORD_CHARS = 24
 ROUNDS = 3
+CHUNK_WORDS = 4000
 SLOT_BITS = 20
 STEP = 0x9E3779B97F4A7C15
 UNKNOWN = "und"
@@ -108,8 +109,8 @@ def by_length(words: list[str]):
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
-        for low in range(0, len(rows), 20_000):
-            part = rows[low:low + 20_000]
+        for low in range(0, len(rows), CHUNK_WORDS):
+            part = rows[low:low + CHUNK_WORDS]
             yield part, [marked[i] for i in part], int(size)
 
 

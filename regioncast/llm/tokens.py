@@ -28,7 +28,7 @@ BLOCK = 1024
 LANES = BLOCK // 64
 PERCENTILE = 90
 SEGMENT_IDS = 1 << 20
-CACHED_WORDS = 1 << 21
+CACHED_WORDS = 1 << 20
 HEADER = np.dtype([("least", "<u4"), ("width", "<u2"), ("exceptions", "<u2")])
 SCHEMA = ("shard int, segment int, ids_before long, doc_ids array<long>, lengths array<int>, block_starts array<int>, "
           "data binary")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 WORD_SPLIT = r"[ \t\n\x0B\f\r]+"
 WORD_MATCH = r"[^ \t\n\x0B\f\r]+"
 
