@@ -11,7 +11,7 @@ import hashlib
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regioncast.functions import model_name
@@ -38,6 +38,14 @@ def latest_versions(catalog: DataFrame) -> DataFrame:
     )
 
 
+def recent_versions(catalog: DataFrame, versions: int = 2) -> DataFrame:
+    """The entries of each regional name's latest ``versions`` versions, with age 1 for the latest."""
+    newest = Window.partitionBy("name").orderBy(F.desc("version"), F.desc("created_at"), F.desc("run_id"))
+    single = catalog.where("version is not null and region is not null").groupBy("name", "version").agg(
+        F.max_by(F.struct("region", "kind", "location", "created_at", "run_id"), F.struct("created_at", "run_id")).alias("entry"))
+    return single.select("name", "version", "entry.*").withColumn("age", F.row_number().over(newest)).where(F.col("age") <= versions)
+
+
 def model_pairs(latest: DataFrame) -> DataFrame:
     """Per region with both kinds: the latest seasonal and tree entries, paired on the region key."""
     def pick(kind: str):

@@ -11,18 +11,19 @@ import hashlib
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regioncast import config
-from regioncast.operators import boosting, catalog, cleaning, features, metrics, regions, seasonal, series, smoothing
+from regioncast.functions import abs_pct_error
+from regioncast.operators import ahead, boosting, catalog, cleaning, features, metrics, regions, seasonal, series, smoothing
 from regioncast.plans import forecast as fc
 from regioncast.plans import incremental, training
 from regioncast.plans.stages import run_forecast_stages as run_stages
 from regioncast.session import checkpoint_root, cut_lineage, new_work_dir
 from regioncast.sources import tables
 from regioncast.sources.catalog_store import CatalogStore
-from regioncast.sources.models import load_model_table, save_model_table
+from regioncast.sources.models import load_model_table, load_registered, save_model_table
 from regioncast.sources.schemas import FEATURE_SCHEMA, SERIES_SCHEMA
 
 log = logging.getLogger("regioncast")
@@ -84,6 +85,12 @@ def assign_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.assigned_trips(spark, data_dir)
 
 
+def hub_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's trips and its share of all cleaned trips, per day of pickup."""
+    counts = fc.assigned_trips(spark, data_dir).groupBy(F.to_date(TS).alias("day"), "region").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy("day")))
+
+
 def refine_region_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lloyd refinement of the saved centres on the cleaned trips, keeping region ids."""
     centres, scaler = fc.saved_regions(spark, data_dir)
@@ -300,6 +307,41 @@ def causal_forecast_evaluation(spark: SparkSession, data_dir: str, model_dir: st
     return training.evaluate_models(splits, model_dir)
 
 
+def _causal_forecasts(spark: SparkSession, data_dir: str, model_dir: str | None):
+    """(demand series, causal feature rows, function adding what forecasts need, trees); fits only if ``model_dir`` has no models."""
+    model_dir = model_dir or new_work_dir(spark, "causal_models")
+    demand = fc.demand_series(spark, data_dir)
+    splits = fc.feature_table(demand, causal=True)
+    if not all(tables.path_exists(spark, f"{model_dir}/{kind}") for kind in ("prophet", "xgboost")):
+        training.train_models(splits, boosting.resolve_params(fc.table(spark, data_dir, "tuning_results")), model_dir)
+    alphas = smoothing.best_alpha(smoothing.alpha_scores(demand, causal=True))
+    prophet = load_model_table(spark, model_dir, "prophet")
+    return demand, splits, lambda rows: training.series_to_forecast(rows, alphas, prophet), load_model_table(spark, model_dir, "xgboost")
+
+
+def forecast_next_day(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None, steps: int = 96) -> DataFrame:
+    """Each region's pickups for the ``steps`` buckets after its last one, from saved models; written to ``out_dir``."""
+    out_dir = out_dir or new_work_dir(spark, "next_day")
+    demand, _, prepare, trees = _causal_forecasts(spark, data_dir, model_dir)
+    bucket = F.expr(f"interval {config.BUCKET}")
+    later = demand.groupBy("region").agg(F.max(TS).alias("last")).select(
+        "region", F.explode(F.sequence(F.col("last") + bucket, F.col("last") + bucket * steps, bucket)).alias(TS))
+    rows = demand.select("region", TS, "total_pickups", F.lit(False).alias("wanted")).unionByName(
+        later.withColumn("wanted", F.lit(True)), allowMissingColumns=True)
+    ahead.forecast_ahead(prepare(rows), trees, steps, only_last=True).write.parquet(out_dir)
+    return spark.read.parquet(out_dir).select("region", TS, "step", "prediction")
+
+
+def multi_step_forecast_error(spark: SparkSession, data_dir: str, model_dir: str | None = None, steps: int = 8) -> DataFrame:
+    """Per region and number of buckets ahead, the test-month error of forecasts that rest on earlier predictions."""
+    demand, splits, prepare, trees = _causal_forecasts(spark, data_dir, model_dir)
+    test = splits.where("split = 'test'").select("region", TS, F.lit(True).alias("tested"))
+    rows = demand.join(test, ["region", TS], "left").withColumn("wanted", F.coalesce("tested", F.lit(False)))
+    found = ahead.forecast_ahead(prepare(rows), trees, steps).join(demand.select("region", TS, "total_pickups"), ["region", TS])
+    return found.groupBy("region", "step").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(abs_pct_error(F.col("total_pickups").cast("double"), "prediction")).alias("mape"))
+
+
 # ---- catalogue --------------------------------------------------------------------------------
 
 def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,6 +366,11 @@ def register_region_models(spark: SparkSession, data_dir: str, work_dir: str | N
     work_dir = work_dir or _registry_dir(spark, data_dir)
     model_dir = f"{work_dir}/models-{uuid.uuid4().hex[:12]}"
     _, summary, _ = _trained(spark, data_dir, model_dir)
+    return _register(spark, data_dir, work_dir, summary, model_dir)
+
+
+def _register(spark: SparkSession, data_dir: str, work_dir: str, summary: DataFrame, model_dir: str) -> DataFrame:
+    """Append the models in ``model_dir`` to the catalogue in ``work_dir``; returns the appended rows."""
     missing = [r["region"] for r in catalog.incomplete_regions(summary).collect()]
     if missing:
         log.warning("regions lacking a seasonal or tree model, not registered: %s", sorted(missing))
@@ -334,6 +381,36 @@ def register_region_models(spark: SparkSession, data_dir: str, work_dir: str | N
     return store.batch(batch)
 
 
+def compare_model_versions(spark: SparkSession, data_dir: str, work_dir: str | None = None, retrained: str = "2016-02-01 00:00:00") -> DataFrame:
+    """Test-month error of each region's previous and latest registered models, after training before ``retrained`` and on all rows.
+
+    Scoring loads both versions from the places that the catalogue records and fits nothing.
+    """
+    work_dir = work_dir or new_work_dir(spark, "model_versions")
+    splits = fc.features_for(spark, data_dir, causal=True)
+    params = boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    early = splits.where((F.col("split") == "test") | (F.col(TS) < F.lit(retrained).cast("timestamp_ntz")))
+    takes_part = training.eligible_set(early)
+    for rows in (early, splits.join(takes_part, "region", "left_semi")):
+        model_dir = f"{work_dir}/models-{uuid.uuid4().hex[:12]}"
+        _register(spark, data_dir, work_dir, cut_lineage(training.train_models(rows, params, model_dir)), model_dir)
+    registry = CatalogStore(spark, f"{work_dir}/catalog", seed=fc.table(spark, data_dir, "model_registry")).read()
+    return score_recent_versions(spark, splits.join(takes_part, "region", "left_semi"), registry)
+
+
+def score_recent_versions(spark: SparkSession, splits: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per region, the error of the latest and the version before on the test rows of ``splits``; a row per region in both."""
+    entries = catalog.recent_versions(registry.join(splits.select("region").distinct(), "region", "left_semi")).collect()
+    errors = []
+    for age, name in ((2, "old"), (1, "new")):
+        models = {kind: load_registered(spark, [e.location for e in entries if (e.age, e.kind) == (age, kind)]) for kind in ("prophet", "xgboost")}
+        versions = spark.createDataFrame([(e.region, e.version) for e in entries if (e.age, e.kind) == (age, "xgboost")], f"region int, {name}_version int")
+        scored = metrics.mape_by_region(training.predict_test_rows(splits, models["prophet"], models["xgboost"]))
+        errors.append(versions.join(scored.withColumnRenamed("mape", f"{name}_mape"), "region"))
+    return errors[0].join(errors[1], "region").select(
+        "region", "old_version", "new_version", "old_mape", "new_mape", (F.col("new_mape") < F.col("old_mape")).alias("improved"))
+
+
 def log_preprocessors(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Record the scaler and centre tables in the catalogue as unversioned artifacts."""
     work_dir = work_dir or _registry_dir(spark, data_dir)

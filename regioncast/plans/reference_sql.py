@@ -158,6 +158,11 @@ ASSIGN_REGIONS_SQL = f"WITH {_RAW}, {_CLEAN}, {_ASSIGNED} SELECT * FROM assigned
 
 BUCKET_COUNTS_SQL = f"WITH {_RAW}, {_CLEAN}, {_ASSIGNED}, {_COUNTS} SELECT * FROM counts"
 
+HUB_SHARE_BY_DAY_SQL = f"""WITH {_RAW}, {_CLEAN}, {_ASSIGNED}
+SELECT CAST(tpep_pickup_datetime AS DATE) AS day, region, CAST(count(*) AS BIGINT) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY CAST(tpep_pickup_datetime AS DATE)) AS share
+FROM assigned GROUP BY 1, 2"""
+
 DENSE_BUCKET_COUNTS_SQL = f"WITH {_RAW}, {_CLEAN}, {_ASSIGNED}, {_COUNTS}, {_DENSE} SELECT * FROM dense"
 
 DEMAND_SERIES_SQL = f"{_SERIES_PREFIX} SELECT * FROM demand"

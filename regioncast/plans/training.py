@@ -76,17 +76,27 @@ def skipped_regions(splits: DataFrame) -> DataFrame:
 def test_predictions(splits: DataFrame, model_dir: str) -> DataFrame:
     """Test rows of regions with test rows and both saved models, with the tree prediction."""
     spark = splits.sparkSession
-    prophet = load_model_table(spark, model_dir, "prophet")
-    trees = load_model_table(spark, model_dir, "xgboost")
+    return predict_test_rows(splits, load_model_table(spark, model_dir, "prophet"), load_model_table(spark, model_dir, "xgboost"))
+
+
+def predict_test_rows(splits: DataFrame, prophet: DataFrame, trees: DataFrame) -> DataFrame:
+    """Test rows of the regions that have both models, with the tree prediction."""
     have_trees = trees.select("region").distinct()
     test = (
         splits.where(F.col("split") == "test")
-        .join(F.broadcast(prophet.select("region")), "region", "left_semi")
+        .join(prophet.select("region"), "region", "left_semi")
         .join(have_trees, "region", "left_semi")
     )
     return boosting.score_trees(with_trend(test, prophet), trees)
 
 
+def series_to_forecast(series: DataFrame, alphas: DataFrame, prophet: DataFrame) -> DataFrame:
+    """``series`` with what a forecast needs besides counts: the region's alpha, weekday and hourly seasonal forecast."""
+    rows = series.join(alphas.select("region", "best_alpha"), "region").withColumns(
+        {"day_of_week": features.calendar_columns()["day_of_week"], "_hour": floor_to_hour(TS)})
+    return seasonal.forecast(rows, prophet, ds="_hour", out="prophet_trend", how="inner").drop("_hour")
+
+
 def evaluate_models(splits: DataFrame, model_dir: str) -> DataFrame:
     """MAPE per scored region on the test rows, ranked best first: region, mape, rank."""
     scored = test_predictions(splits, model_dir)

@@ -14,6 +14,8 @@ replacing it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,3 +47,12 @@ def load_model_table(spark: SparkSession, root: str, kind: str, region: int | No
         if region is not None:
             df = df.where(F.col("region") == F.lit(int(region)))
     return df
+
+
+def load_registered(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """The model rows stored at region-keyed ``locations``, as the catalogue records them; one read for each model table."""
+    tables: dict[str, list[str]] = {}
+    for location in locations:
+        tables.setdefault(location.rsplit("/region=", 1)[0], []).append(location)
+    parts = [spark.read.option("basePath", table).parquet(*places) for table, places in sorted(tables.items())]
+    return reduce(DataFrame.unionByName, parts).withColumn("region", F.col("region").cast("int"))

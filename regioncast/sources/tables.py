@@ -80,10 +80,17 @@ def latest_manifest(spark: SparkSession, path: str) -> dict | None:
     return latest_json(spark, f"{path}/{_MANIFESTS}")
 
 
-def publish_parquet(df: DataFrame, path: str, fingerprint: str = "", partition_by: list[str] | None = None, **meta) -> dict:
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish_parquet(
+    df: DataFrame, path: str, fingerprint: str = "", partition_by: list[str] | None = None, version: str | None = None, **meta
+) -> dict:
     """Write ``df`` as a new version of the table at ``path`` and make it live atomically."""
     spark = df.sparkSession
-    version = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = version or new_version()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

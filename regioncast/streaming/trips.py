@@ -4,8 +4,8 @@
 the file sink, whose commit log and the query checkpoint make the append exactly once across
 restarts. ``demand_counts_stream`` keeps per-region 15-minute counts of the cleaned stream in a
 stateful aggregation without a watermark, so a record arriving days late still revises its
-bucket; every micro-batch upserts the revised buckets into a published counts table, skipping a
-batch id it has already applied.
+bucket. Every micro-batch upserts the revised buckets into a counts table stored by month, and writes only
+the months it touches. Buckets are stored as totals, so applying a batch again changes nothing.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ CLEANED_SCHEMA = T.StructType(
         T.StructField("pickup_latitude", T.DoubleType()),
     ]
 )
+COUNTS_SCHEMA = f"{TS} timestamp_ntz, region int, total_pickups long"
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,19 +66,28 @@ def read_cleaned(spark: SparkSession, sink_dir: str) -> DataFrame:
     return spark.read.schema(CLEANED_SCHEMA).parquet(sink_dir)
 
 
+def _month_folders(table_dir: str, manifest: dict | None) -> dict[str, str]:
+    """Where the live counts of each month lie."""
+    return {month: f"{table_dir}/{version}/month={month}" for month, version in (manifest or {}).get("months", {}).items()}
+
+
 def _upsert_counts(table_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        manifest = tables.latest_manifest(spark, table_dir)
-        if manifest is not None and int(manifest.get("batch_id", -1)) >= batch_id:
-            return
-        updated = batch.select(TS, "region", F.col("total_pickups").cast("long"))
-        if manifest is None:
-            merged = updated
-        else:
-            current = tables.read_published(spark, table_dir)
-            merged = current.join(updated.select(TS, "region"), [TS, "region"], "left_anti").unionByName(updated)
-        tables.publish_parquet(merged, table_dir, batch_id=batch_id)
+        updated = batch.select(F.substring(F.col(TS).cast("string"), 1, 7).alias("month"), TS, "region", F.col("total_pickups").cast("long")).persist()
+        months = [r.month for r in updated.select("month").distinct().collect()]
+        if months:
+            manifest = tables.latest_manifest(spark, table_dir)
+            stored = _month_folders(table_dir, manifest)
+            touched, merged = [stored[m] for m in months if m in stored], updated
+            if touched:
+                old = spark.read.schema(COUNTS_SCHEMA).parquet(*touched).join(updated.select(TS, "region"), [TS, "region"], "left_anti")
+                merged = updated.unionByName(old.withColumn("month", F.substring(F.col(TS).cast("string"), 1, 7)))
+            version = tables.new_version()
+            kept = (manifest or {}).get("months", {})
+            tables.publish_parquet(merged.repartition("month"), table_dir, partition_by=["month"], version=version,
+                                   months=kept | dict.fromkeys(months, version))
+        updated.unpersist()
 
     return apply
 
@@ -113,4 +123,7 @@ def demand_counts_stream(
 
 
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tables.read_published(spark, table_dir).select(TS, F.col("region").cast("int"), "total_pickups")
+    """The live counts: month, bucket start, region and pickups."""
+    folders = _month_folders(table_dir, tables.latest_manifest(spark, table_dir)).values()
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], COUNTS_SCHEMA)
+    return counts.select(F.substring(F.col(TS).cast("string"), 1, 7).alias("month"), TS, "region", "total_pickups")

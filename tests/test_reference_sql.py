@@ -9,13 +9,13 @@ from tests.compare import assert_same_rows, duck_frame
 
 CHECKED = [
     "read_raw_trips", "bbox_filter", "fare_distance_filter", "ingest_clean_trips", "ingest_rejection_counts",
-    "standardize_coords", "assign_regions", "bucket_counts", "dense_bucket_counts", "demand_series",
+    "standardize_coords", "assign_regions", "hub_share_by_day", "bucket_counts", "dense_bucket_counts", "demand_series",
     "ewma_alpha_scores", "ewma_alpha_search", "ewma_smoothing", "series_preview", "lag_features", "rolling_stats",
     "calendar_features", "build_feature_splits", "causal_alpha_search", "causal_features", "month_split",
     "cutoff_split", "eligible_regions", "hourly_rollup", "stage_row_counts", "resolve_tree_params",
     "latest_model_versions", "region_model_pairs", "monthly_incremental_series",
 ]
-KEYS = {"ewma_alpha_scores": ["region", "alpha"]}
+KEYS = {"hub_share_by_day": ["day", "region"], "ewma_alpha_scores": ["region", "alpha"]}
 
 
 @pytest.mark.parametrize("name", CHECKED)

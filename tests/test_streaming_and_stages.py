@@ -34,6 +34,19 @@ def _centres_and_scaler(spark):
     return centres, scaler
 
 
+def test_an_update_leaves_other_months_as_they_are(spark, tmp_path):
+    apply = stream_trips._upsert_counts(str(tmp_path))
+    batch = lambda *rows: spark.createDataFrame([(dt.datetime(2016, m, 1), r, n) for m, r, n in rows], stream_trips.COUNTS_SCHEMA)
+    apply(batch((1, 0, 5), (2, 0, 6), (2, 1, 7)), 0)
+    before = tables.latest_manifest(spark, str(tmp_path))["months"]
+    for _ in range(2):
+        apply(batch((2, 0, 9)), 0)
+    after = tables.latest_manifest(spark, str(tmp_path))["months"]
+    assert after["2016-01"] == before["2016-01"] and after["2016-02"] != before["2016-02"]
+    found = {(r.month, r.region): r.total_pickups for r in stream_trips.read_counts(spark, str(tmp_path)).collect()}
+    assert found == {("2016-01", 0): 5, ("2016-02", 0): 9, ("2016-02", 1): 7}
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark):
     work = tempfile.mkdtemp(prefix="stream-test-")
     landing, sink, ck = f"{work}/landing", f"{work}/cleaned", f"{work}/ck"
@@ -54,7 +67,7 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     counts_dir, counts_ck = f"{work}/counts", f"{work}/counts_ck"
     stream_trips.demand_counts_stream(spark, sink, centres, scaler, counts_dir, counts_ck, max_files_per_trigger=1)
     stream_trips.demand_counts_stream(spark, sink, centres, scaler, counts_dir, counts_ck, max_files_per_trigger=1)
-    live = stream_trips.read_counts(spark, counts_dir)
+    live = stream_trips.read_counts(spark, counts_dir).drop("month")
     batch = series.bucket_counts(regions.assign_regions(expected, centres, scaler))
     assert live.exceptAll(batch).count() == 0 and batch.exceptAll(live).count() == 0
 
