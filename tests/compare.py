@@ -28,7 +28,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
-    return duck(data_dir).execute(sql).fetchdf()
+    return duck(data_dir).execute(sql).fetchdf(date_as_object=True)
 
 
 def _normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
