@@ -15,7 +15,7 @@ STRONG = {
 }
 #: Too common to report alone: a bare 40-character key, and a host or address that could be where it is used.
 WEAK = {
-    "key": r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    "key": r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
     "endpoint": r"""(?i:https?://[^\s"'<>]+)|(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9.])""",
 }
 KINDS = [*STRONG, *WEAK]
