@@ -21,6 +21,7 @@ WEAK = {
 KINDS = [*STRONG, *WEAK]
 SCOPE = 256
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+STRETCHES = "array<struct<start:int,end:int>>"
 MASK = "[SECRET]"
 
 
@@ -42,23 +43,27 @@ def _spans(text: Column, found: Column, pattern: str, kind: int, group: int, lea
     return F.when(F.size(found) > 0, F.aggregate(steps, start, add, lambda done: done["spans"])).otherwise(empty)
 
 
-def _near(spans: Column) -> Column:
-    """The blocks of the text, of half a scope each, that a span reaches or that lie next to it."""
-    block = SCOPE // 2
-    return F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(
-        F.floor(s["start"] / block) - 1, F.floor(s["end"] / block) + 1))))
+def _reach(spans: Column) -> Column:
+    """The stretches of the text within a scope of ``spans``, which come in order; those that meet are one."""
+    def add(done: Column, span: Column) -> Column:
+        last, start, end = F.get(done, F.size(done) - 1), span["start"] - SCOPE, span["end"] + SCOPE
+        stretch = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end"))).cast(STRETCHES)
+        return F.when((F.size(done) > 0) & (last["end"] >= start), F.concat(
+            F.slice(done, 1, F.size(done) - 1), stretch(last["start"], F.greatest(last["end"], end)))).otherwise(F.concat(done, stretch(start, end)))
 
+    return F.aggregate(spans, F.array().cast(STRETCHES), add)
 
-def _beside(span: Column, blocks: Column) -> Column:
-    return F.array_contains(blocks, F.floor(span["start"] / (SCOPE // 2)))
+
+def _beside(span: Column, reach: Column) -> Column:
+    return F.exists(reach, lambda r: (r["start"] <= span["end"]) & (span["start"] <= r["end"]))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with the columns strong_spans and all_spans, arrays of (start, kind, end) in that order.
 
     Positions are code points, end exclusive; kind indexes ``KINDS``. Strong kinds stand alone. Weak ones need company,
-    which an interval join over blocks of the text decides: a bare key counts with an access identifier in
-    its scope, an endpoint with an identifier and a secret of any kind. A weak span that overlaps a strong one
+    which an interval join within the text decides: a bare key counts with an access identifier at most ``SCOPE``
+    characters away, an endpoint with an identifier and a secret of any kind. A weak span that overlaps a strong one
     is left out. Null texts are empty and hold nothing. All columns and rows of ``docs`` stay.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -72,11 +77,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                                for k, p in WEAK.items()))
     free = lambda s: ~F.exists("strong_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     placed = weak.select("*", *(F.filter(_spans(text, F.col(f"_{k}"), p, KINDS.index(k), 0, 1), free).alias(f"_{k}_spans")
-                                for k, p in WEAK.items()), _near(F.col("_access_spans")).alias("_ids"))
+                                for k, p in WEAK.items()), _reach(F.col("_access_spans")).alias("_ids"))
     keys = placed.withColumn("_keys", F.filter("_key_spans", lambda s: _beside(s, F.col("_ids"))))
-    secret = F.concat(F.filter("strong_spans", lambda s: s["kind"] != KINDS.index("access")), "_keys")
-    ends = keys.withColumn("_secrets", F.when(F.size("_endpoint_spans") > 0, _near(secret))).withColumn(
-        "_ends", F.filter("_endpoint_spans", lambda s: _beside(s, F.col("_ids")) & _beside(s, F.col("_secrets"))))
+    secret = F.array_sort(F.concat(F.filter("strong_spans", lambda s: s["kind"] != KINDS.index("access")), "_keys"))
+    ends = keys.withColumn("_secrets", F.when(F.size("_endpoint_spans") > 0, _reach(secret)).otherwise(F.array().cast(STRETCHES))).withColumn(
+        "_ends", F.when(F.size("_secrets") > 0, F.filter(
+            "_endpoint_spans", lambda s: _beside(s, F.col("_ids")) & _beside(s, F.col("_secrets")))).otherwise(F.array().cast(SPANS)))
     return ends.select(*docs.columns, "strong_spans", F.array_sort(F.concat("strong_spans", "_keys", "_ends")).alias("all_spans"))
 
 
