@@ -14,9 +14,14 @@ from regioncast.session import new_work_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language; name the language of those without a label."""
+    """Drop documents without any language; name the language of those without a label.
+
+    If no document has a label, there is nothing to learn names from: texts with letters stay, without a label.
+    """
     found = language.identify_languages(docs, docs, language.read_pieces(language.default_pieces()))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    named = F.col("lang_pred") != language.UNKNOWN
+    return (found.where(named | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", F.when(named, F.col("lang_pred")))).select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
