@@ -15,6 +15,8 @@ from regioncast.session import cut_lineage
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 KNAPSACK_BUDGET = 1 << 15
+LAST_ITEMS = 4
+ROUNDINGS = 16
 SLOTS = 4096
 
 
@@ -34,15 +36,32 @@ def share_out(sizes: list[int], weights: list[float], most: float = MOST_COPIES)
 def choose_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many items of each length to take, of ``counts`` at most, for a sum as near below ``budget`` as can be.
 
-    Every length first gives its proportional share, then the longest fill up, and a bounded knapsack, solved by
-    dynamic programming over reachable sums, spends what remains.
+    Every length gives its proportional share; fractions add up from the longest length down, so that lengths with few
+    items give some too, and are rounded up as far as the budget allows. The last few items are left to a bounded knapsack,
+    solved by dynamic programming over reachable sums.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = counts * budget // total
-    rest = budget - int((lengths * taken).sum())
     order = np.argsort(-lengths)
+    taken, rest = np.zeros_like(counts), budget
+    last = min(LAST_ITEMS * total // int(counts.sum()), KNAPSACK_BUDGET)
+    while rest > last:
+        fit = order[lengths[order] <= rest - last]
+        left = counts[fit] - taken[fit]
+        open_ = int((lengths[fit] * left).sum())
+        if not open_:
+            break
+        # Python's integers, as products of counts and words can exceed 64 bits.
+        upto = np.cumsum(left).astype(object) * min(rest - last, open_) * ROUNDINGS
+        for start in reversed(range(ROUNDINGS)):
+            more = np.diff(((upto + start * open_) // (ROUNDINGS * open_)).astype(np.int64), prepend=0)
+            if (lengths[fit] * more).sum() <= rest - last:
+                break
+        if not more.any():
+            break
+        taken[fit] += more
+        rest -= int((lengths[fit] * more).sum())
     for i in order:
         if rest <= KNAPSACK_BUDGET:
             break
