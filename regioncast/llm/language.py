@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from regioncast.llm.words import Hasher
 
 TRAINING_TEXTS = 400
-LONGEST_PIECE = 8
 WORD_CHARS = 24
 ROUNDS = 3
 CHUNK_WORDS = 4000
@@ -38,13 +37,14 @@ def read_pieces(path: str) -> list[str]:
 
     model = SentencePieceProcessor(model_file=path)
     ids = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i)))
-    return sorted({p for p in (model.id_to_piece(i).lower() for i in ids) if len(p) <= LONGEST_PIECE})
+    return sorted({model.id_to_piece(i).lower() for i in ids})
 
 
 class Lattice:
     """All segmentations of words into the pieces; characters outside the vocabulary count as one unknown piece."""
 
     def __init__(self, pieces: list[str]):
+        self.longest_piece = max(map(len, pieces), default=1)
         keys = np.array([self._keys(self._codes([p], len(p)))[0, len(p) - 1, 0] for p in pieces], np.uint64)
         slots = self._slots(keys)
         self.order = np.argsort(slots, kind="stable").astype(np.int32)
@@ -60,12 +60,12 @@ class Lattice:
         """Characters by place and word."""
         return np.ascontiguousarray(np.array(words, f"<U{size}").view(np.uint32).reshape(len(words), size).T)
 
-    @staticmethod
-    def _keys(codes: np.ndarray) -> np.ndarray:
+    def _keys(self, codes: np.ndarray) -> np.ndarray:
         """Hashes of the substrings [start, length - 1, word]; 0 where the word ends before."""
         size, count = codes.shape
-        keys, own = np.zeros((size, LONGEST_PIECE, count), np.uint64), np.zeros((size, count), np.uint64)
-        for length in range(min(size, LONGEST_PIECE)):
+        longest = min(size, self.longest_piece)
+        keys, own = np.zeros((size, longest, count), np.uint64), np.zeros((size, count), np.uint64)
+        for length in range(longest):
             own = (own[:size - length] + codes[length:] + np.uint64(1)) * np.uint64(STEP)
             own ^= own >> np.uint64(29)
             keys[:size - length, length] = own
@@ -92,11 +92,11 @@ class Lattice:
     @staticmethod
     def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Summed probability of each prefix, [characters, word, language]."""
-        size, _, count = found.shape
+        size, longest, count = found.shape
         total = np.zeros((size + 1, count, chances.shape[1]))
         total[0] = 1
         for end in range(1, size + 1):
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
+            for length in range(1, min(end, longest) + 1):
                 own = found[end - length, length - 1]
                 hit = np.flatnonzero(own >= 0)
                 total[end][hit] += total[end - length][hit] * chances[own[hit]]
@@ -104,8 +104,8 @@ class Lattice:
 
 
 def by_length(words: list[str]):
-    """(positions, words, length) of words of equal length, the begin mark added; longer ones are cut off at WORD_CHARS."""
-    marked = ["▁" + w[:WORD_CHARS] for w in words]
+    """(positions, words, length) of words of equal length, the begin mark added."""
+    marked = ["▁" + w for w in words]
     sizes = np.fromiter(map(len, marked), np.int64, len(marked))
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
@@ -120,7 +120,8 @@ def split_long(word: str) -> list[str]:
 
 
 def fit_pieces(lattice: Lattice, counts: pd.DataFrame, languages: list[str]) -> np.ndarray:
-    """Piece probabilities [piece, language] from word counts (lang, word, n)."""
+    """Piece probabilities [piece, language] from word counts (lang, word, n); long words teach all their runs."""
+    counts = counts.assign(word=counts["word"].map(split_long)).explode("word").groupby(["lang", "word"], as_index=False)["n"].sum()
     kinds = lattice.unknown + 1
     chances = np.full((kinds, len(languages)), 1 / kinds)
     for _ in range(ROUNDS):
@@ -134,7 +135,7 @@ def fit_pieces(lattice: Lattice, counts: pd.DataFrame, languages: list[str]) ->
                 behind = np.zeros((size + 1, len(words)))
                 behind[size] = 1
                 for start in range(size - 1, -1, -1):
-                    for length in range(1, min(size - start, LONGEST_PIECE) + 1):
+                    for length in range(1, min(size - start, found.shape[1]) + 1):
                         piece = found[start, length - 1]
                         hit = np.flatnonzero(piece >= 0)
                         part = one[piece[hit], 0] * behind[start + length][hit]
