@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regioncast.llm import credentials, jaccard, language, mixing, packing, tokens
-from regioncast.session import new_work_dir
+from regioncast.llm.components import if_small
+from regioncast.session import cut_lineage, new_work_dir
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,9 +26,23 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of lowest id of each group that shares four fifths of its five-word shingles."""
-    found = jaccard.jaccard_components(docs, words=5, percent=80)
-    return docs.join(found.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document of lowest id of each group that shares four fifths of its five-word shingles.
+
+    Ids may repeat or be missing: id and text together tell rows apart, and of rows equal in both one stays.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    repeated = cut_lineage(rows.groupBy("_row").count().where("count > 1").select("_row"))
+    if not repeated.isEmpty():
+        one = (rows.join(if_small(repeated), "_row", "left_semi").groupBy("_row")
+               .agg(F.min(F.struct(*docs.columns)).alias("_one")).select("_one.*", "_row"))
+        rows = rows.join(if_small(repeated), "_row", "left_anti").unionByName(one)
+    found = cut_lineage(jaccard.jaccard_components(rows.select(F.col("_row").alias("doc_id"), "text"), words=5, percent=80)
+                        .select(F.col("doc_id").alias("_row"), "component_id"))
+    lowest = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row"))["_row"]
+    groups = cut_lineage(found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
+                         .agg(F.count("*").alias("members"), lowest.alias("kept")).where("members > 1"))
+    others = found.join(if_small(groups), "component_id").where("_row <> kept").select("_row")
+    return rows.join(others, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
