@@ -14,12 +14,13 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regioncast.session import cut_lineage, new_work_dir
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 PIECE_ENDS = 1 << 16
 BLOCK_PAIRS = 1 << 21
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -158,7 +159,7 @@ class Aligner:
 
 def _slices(column: pa.Array):
     """Bounds of consecutive rows that hold about SLICE_BYTES of text; a longer text is a slice of its own."""
-    sizes = np.cumsum([0, *(len(t or "") for t in column.to_pylist())])
+    sizes = np.cumsum(np.concatenate([[0], pc.binary_length(column).fill_null(0).to_numpy()]))
     row = 0
     while row < len(column):
         stop = max(row + 1, int(np.searchsorted(sizes, sizes[row] + SLICE_BYTES, side="right")) - 1)
