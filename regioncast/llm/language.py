@@ -194,7 +194,8 @@ def identify_languages(docs: DataFrame, examples: DataFrame, pieces: list[str],
                 scores.append(float(1 / np.exp(row - row[best]).sum()) if best >= 0 else 0.0)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
-    found = F.arrow_udf(score, "lang_pred string, score double")
+    # Spark copies a deterministic function into every filter on its result, which would score each text again.
+    found = F.arrow_udf(score, "lang_pred string, score double").asNondeterministic()
     return docs.withColumn("_found", found("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
 
 
