@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("trips", "region_centers", "coord_scaler", "tuning_results", "model_registry")
+TABLES = ("trips", "trip_messages", "region_centers", "coord_scaler", "tuning_results", "model_registry")
 
 
 def data_root() -> str:
