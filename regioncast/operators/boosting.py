@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from regioncast import config
 from regioncast.operators import booster
 
 PARAM_COLUMNS = tuple(config.TREE_PARAM_TYPES)
+TUNING_COLUMNS = {"row_index": "long", "region": "int", "best_params": "string"}
 NODE_SCHEMA = (
     "region int, tree int, node int, feature int, threshold double, left int, right int, "
     "default_left boolean, value double"
@@ -62,6 +63,18 @@ def resolve_params(tuning: DataFrame, n_regions: int = config.N_REGIONS, default
     return out.select(*cols)
 
 
+def read_tuning_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The tuning study's export: region, row_index and best_params, bound by header name; a missing column fails.
+
+    Fields are quoted where they hold commas, and quotes inside them are doubled.
+    """
+    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    missing = [c for c in TUNING_COLUMNS if c not in raw.columns]
+    if missing:
+        raise ValueError(f"tuning file {path} lacks columns: {missing}")
+    return raw.select(*[F.col(c).cast(t).alias(c) for c, t in TUNING_COLUMNS.items()])
+
+
 def booster_settings(row: dict) -> dict:
     """Settings for the booster: absent ones take the booster's own defaults."""
     out = {}

@@ -7,6 +7,7 @@ columns they use, so wider files or reordered columns change nothing.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Iterable
 from functools import reduce
 
@@ -79,30 +80,45 @@ def read_raw_trips(
 def read_trip_csv(spark: SparkSession, paths: str | list[str], keep_source: bool = False) -> DataFrame:
     """Monthly trip CSV files with a header, or folders of them, bound to the used columns by header name.
 
-    Each file is read by its own header, so files may order their columns differently. A file whose
-    header lacks a used column fails with a clear error.
+    Each file is read by its own header: files with the same column order share one scan, and all scans run as one job. A path
+    without files, or a file whose header lacks a used column, fails with a clear error.
     """
-    parts = []
-    for file in _csv_files(spark, [paths] if isinstance(paths, str) else paths):
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(file)
-        missing = [c for c in TRIP_COLUMNS if c not in raw.columns]
+    orders: dict[tuple[str, ...], list[str]] = {}
+    for file in csv_files(spark, [paths] if isinstance(paths, str) else paths):
+        header = _header(spark, file)
+        missing = [c for c in TRIP_COLUMNS if c not in header]
         if missing:
             raise ValueError(f"trip file {file} lacks columns: {missing}")
-        if keep_source:
-            raw = raw.withColumn("source_file", F.lit(file.rsplit("/", 1)[-1]))
-        parts.append(typed_trips(raw, keep_source=keep_source))
+        orders.setdefault(header, []).append(file)
+    parts = []
+    for header, files in orders.items():
+        names = [c if c in TRIP_COLUMNS else f"unused_{i}" for i, c in enumerate(header)]
+        raw = spark.read.schema(T.StructType([T.StructField(c, T.StringType()) for c in names])).option("header", True).option("escape", '"').csv(files)
+        parts.append(typed_trips(raw.withColumn("source_file", F.col("_metadata.file_name")) if keep_source else raw, keep_source=keep_source))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _csv_files(spark: SparkSession, paths: list[str]) -> list[str]:
-    """The files that ``paths`` name, directly, by pattern or as the visible files of a folder."""
+def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """The column names in the first line of ``file``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    source = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(source, "UTF-8")).readLine()
+    source.close()
+    return tuple(next(csv.reader([(line or "").removeprefix("\ufeff")]), []))
+
+
+def csv_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The files that each of ``paths`` names, directly, by pattern or as the visible files of a folder."""
     files = []
     for name in paths:
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for found in fs.globStatus(path) or []:
-            inside = fs.listStatus(found.getPath()) if found.isDirectory() else [found]
-            files += [s.getPath().toString() for s in inside if not s.getPath().getName().startswith(("_", "."))]
-    if not files:
-        raise FileNotFoundError(f"no trip files in {paths}")
+        found = []
+        for place in fs.globStatus(path) or []:
+            inside = fs.listStatus(place.getPath()) if place.isDirectory() else [place]
+            found += [s.getPath().toString() for s in inside if not s.getPath().getName().startswith(("_", "."))]
+        if not found:
+            raise FileNotFoundError(f"no trip files at {name}")
+        files += found
     return sorted(files)
