@@ -18,7 +18,7 @@ from regioncast import config
 from regioncast.functions import abs_pct_error
 from regioncast.operators import ahead, boosting, catalog, cleaning, features, metrics, regions, seasonal, series, smoothing
 from regioncast.plans import forecast as fc
-from regioncast.plans import incremental, training
+from regioncast.plans import incremental, training, tuning
 from regioncast.plans.stages import run_forecast_stages as run_stages
 from regioncast.session import checkpoint_root, cut_lineage, new_work_dir
 from regioncast.sources import tables
@@ -221,6 +221,11 @@ def resolve_tree_params(spark: SparkSession, data_dir: str) -> DataFrame:
     return boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
 
 
+def tune_region_trees(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Search each region's tree settings on January and February; trials and winners are saved under ``work_dir``."""
+    return tuning.tune_trees(fc.features_for(spark, data_dir), work_dir or new_work_dir(spark, "tuning"))
+
+
 def _trained(spark: SparkSession, data_dir: str, model_dir: str, causal: bool = False):
     """(splits, summary) after training both models of every eligible region into ``model_dir``."""
     splits = fc.features_for(spark, data_dir, causal=causal)
