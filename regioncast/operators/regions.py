@@ -1,9 +1,8 @@
-"""Pickup regions: coordinate scaler, k-means centres, nearest-centre labelling and refinement.
+"""Pickup regions: coordinate scaler, k-means centres and nearest-centre labelling.
 
-Only model-sized data reaches Spark's driver here: the two scaler rows and the k centres. Labelling a
-trip is a pure column expression over literal centres (no join, no Python), so it runs inside the
-scan's codegen stage, and every refinement step is one aggregation pass with a map-side partial
-aggregate, so a hot pickup spot never concentrates rows in one task.
+Only model-sized data reaches Spark's driver here: the two scaler rows and the k centres. Labelling is
+one function over Arrow batches that holds the centres as data (no join, no shuffle), so a hot pickup
+spot never concentrates rows in one task.
 """
 
 from __future__ import annotations
@@ -112,7 +111,7 @@ def _centres_frame(spark: SparkSession, rows: list[tuple[int, float, float]]) ->
     return spark.createDataFrame(rows, CENTRES_SCHEMA)
 
 
-def _degrees(z: list[tuple[float, float]], scaler: DataFrame) -> list[tuple[float, float]]:
+def degrees(z: list[tuple[float, float]], scaler: DataFrame) -> list[tuple[float, float]]:
     (m_lon, s_lon), (m_lat, s_lat) = scaler_params(scaler)
     return [(x * s_lon + m_lon, y * s_lat + m_lat) for x, y in z]
 
@@ -154,7 +153,7 @@ def fit_regions(
     finally:
         vec.unpersist()
     z_centres = [(float(c[0]), float(c[1])) for c in best[1].clusterCenters()]
-    return number_by_position(trips.sparkSession, _degrees(z_centres, scaler))
+    return number_by_position(trips.sparkSession, degrees(z_centres, scaler))
 
 
 def kmeans_cost(trips: DataFrame, centres: DataFrame, scaler: DataFrame) -> float:
@@ -165,72 +164,3 @@ def kmeans_cost(trips: DataFrame, centres: DataFrame, scaler: DataFrame) -> floa
         F.array(*[(F.col("z_lon") - cx) ** 2 + (F.col("z_lat") - cy) ** 2 for _, cx, cy in zc])
     )
     return float(z.agg(F.sum(d)).first()[0] or 0.0)
-
-
-def refine_centres(
-    trips: DataFrame, centres: DataFrame, scaler: DataFrame, max_steps: int = 100
-) -> DataFrame:
-    """Lloyd refinement from saved centres, keeping region ids.
-
-    Each step labels every trip with the current centres and, in the same pass, with the previous
-    ones; the pass aggregates per label the z sums and counts (partial aggregate first) and the
-    number of trips whose label changed. A centre with no trips stays put. Stops when a step
-    changes no label, or after ``max_steps`` steps.
-
-    Returns region, center_lon, center_lat, trips, steps, cost (the k-means cost of the final
-    labelling in z-space).
-    """
-    spark = trips.sparkSession
-    z = standardized(trips.select(*POINT_COLUMNS), scaler).select("z_lon", "z_lat")
-    z = z.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        current = centres_in_z(centres, scaler)
-        previous = None
-        steps = 0
-        counts: dict[int, int] = {}
-        cost = 0.0
-        while steps < max_steps:
-            steps += 1
-            label = nearest_centre(current, F.col("z_lon"), F.col("z_lat"))
-            cols = [label.alias("label"), F.col("z_lon"), F.col("z_lat")]
-            if previous is not None:
-                cols.append((label != nearest_centre(previous, F.col("z_lon"), F.col("z_lat"))).alias("moved"))
-            else:
-                cols.append(F.lit(True).alias("moved"))
-            centre_of = F.element_at(
-                F.map_from_arrays(
-                    F.array(*[F.lit(r) for r, _, _ in current]),
-                    F.array(*[F.array(F.lit(x), F.lit(y)) for _, x, y in current]),
-                ),
-                F.col("label"),
-            )
-            stats = (
-                z.select(*cols)
-                .withColumn("c", centre_of)
-                .groupBy("label")
-                .agg(
-                    F.sum("z_lon").alias("sx"),
-                    F.sum("z_lat").alias("sy"),
-                    F.count(F.lit(1)).alias("n"),
-                    F.count(F.when(F.col("moved"), 1)).alias("moved"),
-                    F.sum((F.col("z_lon") - F.col("c")[0]) ** 2 + (F.col("z_lat") - F.col("c")[1]) ** 2).alias("cost"),
-                )
-                .collect()
-            )
-            moved = sum(int(r["moved"]) for r in stats)
-            counts = {int(r["label"]): int(r["n"]) for r in stats}
-            cost = float(sum(float(r["cost"]) for r in stats))
-            if previous is not None and moved == 0:
-                break
-            means = {int(r["label"]): (float(r["sx"]) / int(r["n"]), float(r["sy"]) / int(r["n"])) for r in stats}
-            previous = current
-            current = [(rid, *means.get(rid, (x, y))) for rid, x, y in current]
-    finally:
-        z.unpersist()
-    deg = _degrees([(x, y) for _, x, y in current], scaler)
-    rows = [
-        (rid, float(lon), float(lat), counts.get(rid, 0), steps, cost)
-        for (rid, _, _), (lon, lat) in zip(current, deg)
-    ]
-    schema = "region int, center_lon double, center_lat double, trips bigint, steps int, cost double"
-    return spark.createDataFrame(rows, schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regioncast import config
 from regioncast.functions import abs_pct_error
-from regioncast.operators import ahead, boosting, catalog, cleaning, features, metrics, regions, seasonal, series, smoothing
+from regioncast.operators import ahead, boosting, catalog, cleaning, features, metrics, refinement, regions, seasonal, series, smoothing
 from regioncast.plans import forecast as fc
 from regioncast.plans import incremental, training, tuning
 from regioncast.plans.stages import run_forecast_stages as run_stages
@@ -94,7 +94,7 @@ def hub_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_region_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lloyd refinement of the saved centres on the cleaned trips, keeping region ids."""
     centres, scaler = fc.saved_regions(spark, data_dir)
-    out = regions.refine_centres(fc.cleaned_trips(spark, data_dir), centres, scaler)
+    out = refinement.refine_centres(fc.cleaned_trips(spark, data_dir), centres, scaler)
     return out.select("region", "center_lon", "center_lat", "trips", "steps")
 
 

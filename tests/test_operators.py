@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regioncast.operators import catalog, cleaning, features, metrics, regions, series, smoothing
+from regioncast.operators import catalog, cleaning, features, metrics, refinement, regions, series, smoothing
 from regioncast.operators.boosting import resolve_params
 from regioncast.sources.trips import TRIP_COLUMNS
 
@@ -111,15 +111,35 @@ def test_refinement_never_raises_cost_and_keeps_ids(spark):
     start = spark.createDataFrame([(0, -0.5, 0.0), (1, 0.5, 0.1), (2, 0.0, 2.0)], regions.CENTRES_SCHEMA)
     costs = [regions.kmeans_cost(df, start, scaler)]
     for steps in (1, 2, 3, 5):
-        out = regions.refine_centres(df, start, scaler, max_steps=steps)
+        out = refinement.refine_centres(df, start, scaler, max_steps=steps)
         costs.append(regions.kmeans_cost(df, out.select("region", "center_lon", "center_lat"), scaler))
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
-    final = regions.refine_centres(df, start, scaler)
+    final = refinement.refine_centres(df, start, scaler)
     rows = final.orderBy("region").collect()
     assert [r["region"] for r in rows] == [0, 1, 2] and sum(r["trips"] for r in rows) == 400
     assert len({r["steps"] for r in rows}) == 1 and rows[0]["steps"] < 100
 
 
+def test_refinement_takes_the_steps_of_plain_k_means(spark):
+    """Crowded cells, empty regions, repeated points and points on a border, against a plain loop over all points."""
+    rng = np.random.default_rng(5)
+    pts = np.round(np.concatenate([rng.normal(0, 1, (500, 2)), rng.normal(1, 0.05, (500, 2)), [[0.5, 0.5]] * 40]), 2)
+    start = [(0, 0.0, 0.0), (1, 1.0, 1.0), (2, 0.1, 0.0), (3, -1.0, 2.0), (4, 90.0, 90.0)]
+    now, labels, steps = np.array([c[1:] for c in start]), None, 0
+    while True:
+        steps += 1
+        new = np.argmin(((pts[:, None] - now) ** 2).sum(axis=2), axis=1)
+        if labels is not None and (new == labels).all():
+            break
+        labels = new
+        now = np.array([pts[labels == i].mean(axis=0) if (labels == i).any() else now[i] for i in range(len(now))])
+    df = spark.createDataFrame(pts.tolist(), "pickup_longitude double, pickup_latitude double")
+    for cell in (0.002, 0.2):
+        got = refinement.refine_centres(df, spark.createDataFrame(start, regions.CENTRES_SCHEMA), _unit_scaler(spark), cell_degrees=cell).orderBy("region").collect()
+        assert {r.steps for r in got} == {steps} and [r.trips for r in got] == np.bincount(labels, minlength=5).tolist()
+        assert np.allclose([(r.center_lon, r.center_lat) for r in got], now)
+
+
 # ---- series -----------------------------------------------------------------------------------
 
 def _events(spark, rows):
