@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     lowest = F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "_row"))["_row"]
     groups = cut_lineage(found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id")
                          .agg(F.count("*").alias("members"), lowest.alias("kept")).where("members > 1"))
-    others = found.join(if_small(groups), "component_id").where("_row <> kept").select("_row")
-    return rows.join(others, "_row", "left_anti").select(*docs.columns)
+    others = cut_lineage(found.join(if_small(groups), "component_id").where("_row <> kept").select("_row"))
+    return rows.join(if_small(others), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
