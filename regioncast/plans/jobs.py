@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ from regioncast.plans import forecast as fc
 from regioncast.plans import incremental, training, tuning
 from regioncast.plans.stages import run_forecast_stages as run_stages
 from regioncast.session import checkpoint_root, cut_lineage, new_work_dir
-from regioncast.sources import tables
+from regioncast.sources import layout, tables
 from regioncast.sources.catalog_store import CatalogStore
-from regioncast.sources.models import load_model_table, load_registered, save_model_table
+from regioncast.sources.models import KEYED_KINDS, load_model_table, load_registered, save_model_table
 from regioncast.sources.schemas import FEATURE_SCHEMA, SERIES_SCHEMA
 
 log = logging.getLogger("regioncast")
@@ -55,6 +56,13 @@ def ingest_clean_trips(spark: SparkSession, data_dir: str, out_dir: str | None =
     return tables.read_published(spark, out_dir)
 
 
+def trips_by_area_and_week(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the cleaned trips by place and time, then look up those around the hub in the week from 8 February 2016."""
+    out_dir = out_dir or new_work_dir(spark, "placed_trips")
+    layout.store_by_place_and_time(fc.cleaned_trips(spark, data_dir), out_dir)
+    return layout.trips_within(spark, out_dir, (-73.88, -73.85), (40.75, 40.78), ("2016-02-08 00:00:00", "2016-02-15 00:00:00"))
+
+
 def ingest_rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file: rows, rows kept and rows failing each cleaning check."""
     return cleaning.rejection_counts(fc.raw_trips(spark, data_dir, keep_source=True))
@@ -483,61 +491,38 @@ def model_table_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | No
     inputs scored and the largest absolute difference between original and reloaded outputs.
     """
     work_dir = work_dir or new_work_dir(spark, "roundtrip")
+    saved = f"{work_dir}/saved"
     trips = cut_lineage(fc.cleaned_trips(spark, data_dir))
-
-    # scaler and clusterer, fitted here and held as checkpointed originals
     scaler = cut_lineage(regions.fit_scaler(trips))
     centres = cut_lineage(regions.fit_regions(trips, scaler))
-    save_model_table(scaler, f"{work_dir}/saved", "scaler")
-    save_model_table(centres, f"{work_dir}/saved", "kmeans")
-    scaler2 = load_model_table(spark, f"{work_dir}/saved", "scaler")
-    centres2 = load_model_table(spark, f"{work_dir}/saved", "kmeans")
-    z1 = regions.standardized(trips, scaler).select("z_lon", "z_lat")
-    z2 = regions.standardized(trips, scaler2).select(F.col("z_lon").alias("z_lon2"), F.col("z_lat").alias("z_lat2"))
-    scaler_diff = z1.withColumn("i", F.monotonically_increasing_id()).join(
-        z2.withColumn("i", F.monotonically_increasing_id()), "i"
-    ).agg(
-        F.count(F.lit(1)).alias("rows_checked"),
-        F.max(F.greatest(F.abs(F.col("z_lon") - F.col("z_lon2")), F.abs(F.col("z_lat") - F.col("z_lat2")))).alias("max_abs_diff"),
-    )
-    labels = regions.assign_regions(trips, centres, scaler, out="r1")
-    labels = regions.assign_regions(labels, centres2, scaler2, out="r2")
-    kmeans_diff = labels.agg(
-        F.count(F.lit(1)).alias("rows_checked"), F.max(F.abs(F.col("r1") - F.col("r2")).cast("double")).alias("max_abs_diff")
-    )
-
-    # seasonal and tree models of the regional training, originals checkpointed before saving
+    outputs = regions.standardized(regions.assign_regions(trips, centres, scaler, out="label"), scaler)
+    save_model_table(scaler, saved, "scaler")
+    save_model_table(centres, saved, "kmeans")
+    scaler, centres = load_model_table(spark, saved, "scaler"), load_model_table(spark, saved, "kmeans")
+    both = regions.standardized(regions.assign_regions(outputs, centres, scaler, out="label_again"), scaler, out=("lon_again", "lat_again"))
+    apart = {
+        "scaler": F.greatest(F.abs(F.col("z_lon") - F.col("lon_again")), F.abs(F.col("z_lat") - F.col("lat_again"))),
+        "kmeans": F.abs(F.col("label") - F.col("label_again")).cast("double"),
+    }
+    unkeyed = both.withColumn("region", F.lit(None).cast("int"))
+
+    # Predictions are made before the models are saved, so a fault in saving or loading shows.
     splits = fc.features_for(spark, data_dir)
+    prophet = cut_lineage(training.fit_seasonal_models(splits))
+    rows = cut_lineage(training.with_trend(splits.join(F.broadcast(prophet.select("region")), "region", "left_semi"), prophet))
     params = boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
-    original = f"{work_dir}/original"
-    training.train_models(splits, params, original).count()
-    prophet1 = cut_lineage(load_model_table(spark, original, "prophet"))
-    trees1 = cut_lineage(load_model_table(spark, original, "xgboost"))
-    save_model_table(prophet1, f"{work_dir}/saved", "prophet")
-    save_model_table(trees1, f"{work_dir}/saved", "xgboost")
-    prophet2 = load_model_table(spark, f"{work_dir}/saved", "prophet")
-    trees2 = load_model_table(spark, f"{work_dir}/saved", "xgboost")
-
-    test = splits.where(F.col("split") == "test").join(F.broadcast(prophet1.select("region")), "region", "left_semi")
-    hours = test.withColumn("_hour", training.floor_to_hour(TS))
-    f1 = seasonal.forecast(hours, prophet1, ds="_hour", out="p1")
-    f2 = seasonal.forecast(f1, prophet2, ds="_hour", out="p2")
-    prophet_diff = f2.groupBy("region").agg(
-        F.count(F.lit(1)).alias("rows_checked"), F.max(F.abs(F.col("p1") - F.col("p2"))).alias("max_abs_diff")
-    ).withColumn("kind", F.lit("prophet"))
-
-    with_trend = training.with_trend(test, prophet1)
-    s1 = boosting.score_trees(with_trend, trees1, out="p", keep=(TS,))
-    s2 = boosting.score_trees(with_trend, trees2, out="p", keep=(TS,)).withColumnRenamed("p", "q")
-    tree_diff = s1.join(s2, ["region", TS]).groupBy("region").agg(
-        F.count(F.lit(1)).alias("rows_checked"), F.max(F.abs(F.col("p") - F.col("q"))).alias("max_abs_diff")
-    ).withColumn("kind", F.lit("xgboost"))
-
-    unkeyed = scaler_diff.select(F.lit(None).cast("int").alias("region"), F.lit("scaler").alias("kind"), "rows_checked", "max_abs_diff").unionByName(
-        kmeans_diff.select(F.lit(None).cast("int").alias("region"), F.lit("kmeans").alias("kind"), "rows_checked", "max_abs_diff")
-    )
-    keyed = prophet_diff.unionByName(tree_diff).select(F.col("region").cast("int"), "kind", "rows_checked", "max_abs_diff")
-    return unkeyed.unionByName(keyed).select("region", "kind", F.col("rows_checked").cast("long"), F.col("max_abs_diff").cast("double"))
+    trees = cut_lineage(boosting.fit_trees(features.cutoff_split(rows), params))
+    before = cut_lineage(boosting.score_trees(rows.where("split = 'test'"), trees, keep=(TS, "prophet_trend")))
+    save_model_table(prophet, saved, "prophet")
+    save_model_table(trees, saved, "xgboost")
+    rows = training.with_trend(rows.where("split = 'test'").drop("prophet_trend"), load_model_table(spark, saved, "prophet"))
+    after = boosting.score_trees(rows, load_model_table(spark, saved, "xgboost"), out="again", keep=(TS, "prophet_trend"))
+    keyed = before.join(after.withColumnRenamed("prophet_trend", "trend_again"), ["region", TS])
+    apart |= {"prophet": F.abs(F.col("prophet_trend") - F.col("trend_again")), "xgboost": F.abs(F.col("prediction") - F.col("again"))}
+
+    compared = [(keyed if kind in KEYED_KINDS else unkeyed).groupBy("region").agg(F.count("*").alias("rows_checked"), F.max(difference).alias("max_abs_diff"))
+                .select("region", F.lit(kind).alias("kind"), "rows_checked", "max_abs_diff") for kind, difference in apart.items()]
+    return reduce(DataFrame.unionByName, compared)
 
 
 def run_forecast_stages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -135,6 +135,10 @@ FROM raw WHERE {_FARE_OK} AND {_DIST_OK}"""
 
 INGEST_CLEAN_TRIPS_SQL = f"WITH {_RAW}, {_CLEAN} SELECT * FROM clean"
 
+TRIPS_BY_AREA_AND_WEEK_SQL = f"""WITH {_RAW}, {_CLEAN}
+SELECT * FROM clean WHERE pickup_longitude BETWEEN -73.88 AND -73.85 AND pickup_latitude BETWEEN 40.75 AND 40.78
+  AND tpep_pickup_datetime >= TIMESTAMP '2016-02-08' AND tpep_pickup_datetime < TIMESTAMP '2016-02-15'"""
+
 INGEST_REJECTION_COUNTS_SQL = f"""WITH {_RAW}
 SELECT source_file,
        CAST(count(*) AS BIGINT) AS rows,
