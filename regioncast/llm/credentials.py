@@ -21,41 +21,68 @@ WEAK = {
 KINDS = [*STRONG, *WEAK]
 SCOPE = 256
 SPANS = "array<struct<start:int,kind:int,end:int>>"
-STRETCHES = "array<struct<start:int,end:int>>"
 MASK = "[SECRET]"
+#: Lists are worked off in slices of this many entries: appending to an array copies it, so one long pass would take time
+#: by the square of its length.
+SLICE = 256
+FAR = 1 << 30
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed a single time, however often and in whatever loops it is read."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _slices(items: Column) -> Column:
+    last = lambda items: F.floor(F.greatest(F.size(items) - 1, F.lit(0)) / SLICE).cast("int")
+    return _once(items, lambda items: F.transform(F.sequence(F.lit(0), last(items)), lambda i: F.slice(items, i * SLICE + 1, SLICE)))
+
+
+def _running(items: Column, start: int, step) -> Column:
+    """The number ``step(number so far, item)`` after each item, the first from ``start``."""
+    grow = lambda done, n: F.concat(done, F.array(n.cast("int")))
+    last = lambda done: F.element_at(done, -1)
+    begins = lambda slices: F.aggregate(slices, F.array(F.lit(start)), lambda done, own: grow(done, F.aggregate(
+        own, last(done), lambda n, item: step(n, item).cast("int"))), lambda done: F.slice(done, 1, F.size(done) - 1))
+    after = lambda own, begin: F.aggregate(own, F.array(begin), lambda done, item: grow(done, step(last(done), item)),
+                                           lambda done: F.slice(done, 2, F.size(own)))
+    return _once(_slices(items), lambda slices: F.flatten(F.zip_with(slices, begins(slices), after)))
 
 
 def _spans(text: Column, found: Column, pattern: str, kind: int, group: int, least: int) -> Column:
     """Positions of the matches ``found``: what lies between them, cut at the pattern, tells where each starts."""
-    gaps = F.split(text, pattern, -1)
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    steps = F.arrays_zip(gaps.alias("gap"), found.alias("hit"), values.alias("value"))
-    empty = F.array().cast(SPANS)
+    sizes = F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.length(gap) + F.coalesce(F.length(hit), F.lit(0)))
+    ends = _running(sizes, 0, lambda at, size: at + size)
+    long = F.filter(F.arrays_zip(ends.alias("end"), found.alias("hit"), values.alias("value")), lambda s: F.length(s["value"]) >= least)
+    spans = F.transform(long, lambda s: F.struct((s["end"] - F.length(s["hit"])).alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end")))
+    return F.when(F.size(found) > 0, spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
+
 
-    def add(done: Column, step: Column) -> Column:
-        start = done["at"] + F.length(step["gap"])
-        end = start + F.length(step["hit"])
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))).cast(SPANS)
-        return F.struct(F.coalesce(end, done["at"]).alias("at"),
-                        F.when(F.length(step["value"]) >= least, F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
+def _kind(span: Column, *kinds: str) -> Column:
+    return span["kind"].isin([KINDS.index(k) for k in kinds])
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(steps, start, add, lambda done: done["spans"])).otherwise(empty)
 
+def _nearest(spans: Column, *kinds: str) -> tuple[Column, Column]:
+    """For each of the ordered spans: how far those of ``kinds`` up to it reach, and where the next one from it on starts."""
+    before = _running(spans, -FAR, lambda end, s: F.when(_kind(s, *kinds), F.greatest(end, s["end"])).otherwise(end))
+    after = _running(F.reverse(spans), FAR, lambda start, s: F.when(_kind(s, *kinds), F.least(start, s["start"])).otherwise(start))
+    return before, F.reverse(after)
 
-def _reach(spans: Column) -> Column:
-    """The stretches of the text within a scope of ``spans``, which come in order; those that meet are one."""
-    def add(done: Column, span: Column) -> Column:
-        last, start, end = F.get(done, F.size(done) - 1), span["start"] - SCOPE, span["end"] + SCOPE
-        stretch = lambda start, end: F.array(F.struct(start.alias("start"), end.alias("end"))).cast(STRETCHES)
-        return F.when((F.size(done) > 0) & (last["end"] >= start), F.concat(
-            F.slice(done, 1, F.size(done) - 1), stretch(last["start"], F.greatest(last["end"], end)))).otherwise(F.concat(done, stretch(start, end)))
 
-    return F.aggregate(spans, F.array().cast(STRETCHES), add)
+def _link(spans: Column, weak: tuple[str, ...], company: tuple[str, ...], alone: bool) -> Column:
+    """``spans`` without those of the ``weak`` kinds that have no ``company`` in scope or, if ``alone``, overlap a strong one."""
+    near, next_ = _nearest(spans, *company)
+    held, free = (_nearest(spans, *STRONG) if alone else (near, next_))
+    rows = F.arrays_zip(spans.alias("span"), near.alias("near"), next_.alias("next"), held.alias("held"), free.alias("free"))
 
+    def stays(row: Column) -> Column:
+        span = row["span"]
+        close = (row["near"] >= span["start"] - SCOPE) | (row["next"] <= span["end"] + SCOPE)
+        apart = (row["held"] <= span["start"]) & (row["free"] >= span["end"]) if alone else F.lit(True)
+        return ~_kind(span, *weak) | (close & apart)
 
-def _beside(span: Column, reach: Column) -> Column:
-    return F.exists(reach, lambda r: (r["start"] <= span["end"]) & (span["start"] <= r["end"]))
+    return F.transform(F.filter(rows, stays), lambda row: row["span"])
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -64,26 +91,23 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Positions are code points, end exclusive; kind indexes ``KINDS``. Strong kinds stand alone. Weak ones need company,
     which an interval join within the text decides: a bare key counts with an access identifier at most ``SCOPE``
     characters away, an endpoint with an identifier and a secret of any kind. A weak span that overlaps a strong one
-    is left out. Null texts are empty and hold nothing. All columns and rows of ``docs`` stay.
+    is left out. Null texts are empty and hold nothing. All rows and columns of ``docs`` stay, but for columns of these two names,
+    which are replaced. Time grows with the length of a text and the number of its matches, not with their square.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    hits = docs.select("*", *(F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"_{k}") for k, (p, _, _) in STRONG.items()))
-    spans = hits.select("*", *(_spans(text, F.col(f"_{k}"), p, i, group, least).alias(f"_{k}_spans")
-                               for i, (k, (p, group, least)) in enumerate(STRONG.items())))
-    strong = F.array_sort(F.concat(*(f"_{k}_spans" for k in STRONG)))
-    known = spans.select(*docs.columns, F.col("_access_spans"), strong.alias("strong_spans"))
-    ids = F.size("_access_spans") > 0
-    weak = known.select("*", *(F.when(ids, F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(F.array().cast("array<string>")).alias(f"_{k}")
-                               for k, p in WEAK.items()))
-    free = lambda s: ~F.exists("strong_spans", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    placed = weak.select("*", *(F.filter(_spans(text, F.col(f"_{k}"), p, KINDS.index(k), 0, 1), free).alias(f"_{k}_spans")
-                                for k, p in WEAK.items()), _reach(F.col("_access_spans")).alias("_ids"))
-    keys = placed.withColumn("_keys", F.filter("_key_spans", lambda s: _beside(s, F.col("_ids"))))
-    secret = F.array_sort(F.concat(F.filter("strong_spans", lambda s: s["kind"] != KINDS.index("access")), "_keys"))
-    ends = keys.withColumn("_secrets", F.when(F.size("_endpoint_spans") > 0, _reach(secret)).otherwise(F.array().cast(STRETCHES))).withColumn(
-        "_ends", F.when(F.size("_secrets") > 0, F.filter(
-            "_endpoint_spans", lambda s: _beside(s, F.col("_ids")) & _beside(s, F.col("_secrets")))).otherwise(F.array().cast(SPANS)))
-    return ends.select(*docs.columns, "strong_spans", F.array_sort(F.concat("strong_spans", "_keys", "_ends")).alias("all_spans"))
+    text = F.coalesce(F.col("_doc.text"), F.lit(""))
+    every = lambda p: F.regexp_extract_all(text, F.lit(p), F.lit(0))
+    none = F.array().cast("array<string>")
+    hits = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc")).select(
+        "_doc", *(every(p).alias(k) for k, (p, _, _) in STRONG.items()))
+    strong = hits.select("_doc", (F.size("access") > 0).alias("ids"), F.array_sort(F.concat(*(
+        _spans(text, F.col(k), p, KINDS.index(k), group, least) for k, (p, group, least) in STRONG.items()))).alias("strong_spans"))
+    weak = strong.select("*", *(F.when(F.col("ids"), every(p)).otherwise(none).alias(k) for k, p in WEAK.items()))
+    both = weak.select("_doc", "strong_spans", F.greatest(*(F.size(k) for k in WEAK)).alias("weak"), F.array_sort(F.concat("strong_spans", *(
+        _spans(text, F.col(k), p, KINDS.index(k), 0, 1) for k, p in WEAK.items()))).alias("spans"))
+    near = both.withColumn("spans", F.when(F.col("weak") > 0, _link(F.col("spans"), tuple(WEAK), ("access",), True)).otherwise(F.col("spans")))
+    linked = F.when(F.col("weak") > 0, _link(F.col("spans"), ("endpoint",), ("assign", "hex", "key"), False)).otherwise(F.col("spans"))
+    return near.select(*(F.col(f"_doc.`{c}`") for c in docs.columns if c not in ("strong_spans", "all_spans")),
+                       "strong_spans", linked.alias("all_spans"))
 
 
 def span_text(spans: Column) -> Column:
@@ -93,17 +117,23 @@ def span_text(spans: Column) -> Column:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span found replaced by a mask; texts without secrets, and null ones, are unchanged."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    """``docs`` with every span found replaced by a mask; texts without secrets, and null ones, are unchanged.
 
-    def cut(done: Column, span: Column) -> Column:
-        gap = F.col("text").substr(done["at"] + 1, span["start"] - done["at"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(
-            (span["start"] >= done["at"]) & (span["end"] > done["at"]), F.concat(done["parts"], F.array(gap, F.lit(MASK)))).otherwise(done["parts"]).alias("parts"))
-
-    masked = F.aggregate("all_spans", start, cut, lambda d: F.concat(
-        F.array_join(d["parts"], ""), F.col("text").substr(d["at"] + 1, F.length("text"))))
-    return find_secrets(docs).withColumn("text", F.when(F.size("all_spans") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    Spans that overlap or touch inside another get one mask together.
+    """
+    found = find_secrets(docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "text"))
+    ends = _running(F.col("all_spans"), 0, lambda at, span: F.greatest(at, span["end"]))
+    starts = F.concat(F.transform("all_spans", lambda span: span["start"]), F.array(F.length("text")))
+    between = F.filter(F.arrays_zip(F.concat(F.array(F.lit(0)), ends).alias("start"), starts.alias("end")), lambda s: s["end"] >= s["start"])
+    # Finding a character by its number reads the text up to it, so each slice first takes out its own part.
+    parts = F.transform(_slices(F.col("between")), lambda own: F.struct(own.alias("own"), F.col("text").substr(
+        own[0]["start"] + 1, F.element_at(own, -1)["end"] - own[0]["start"]).alias("text")))
+    kept = F.transform("parts", lambda part: F.array_join(F.transform(part["own"], lambda s: part["text"].substr(
+        s["start"] - part["own"][0]["start"] + 1, s["end"] - s["start"])), MASK))
+    some = F.size("all_spans") > 0
+    cut = (found.withColumn("between", F.when(some, between)).withColumn("parts", F.when(some, parts))
+           .withColumn("text", F.when(some, F.array_join(kept, MASK)).otherwise(F.col("text"))))
+    return cut.select(*(F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def document_secrets(spark, data_dir: str) -> DataFrame:
