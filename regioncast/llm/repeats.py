@@ -76,8 +76,9 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     cells = lone.select("doc_id", F.explode("cells").alias("cell"))
     often = cells.groupBy("cell").agg(F.count("*").alias("estimate")).where("estimate > 1").select("cell")
     suspect = cut_lineage(cells.join(often, "cell").groupBy("doc_id").agg(F.collect_list("cell").alias("cells")))
-    copies = (anchors.join(firsts.where("copies > 1"), ["key", "key2"]).where("doc_id > first")
-              .select("doc_id", F.lit(True).alias("copy")))
+    # Texts that share an id with one that is no copy are judged by their windows.
+    copies = (anchors.join(firsts.where("copies > 1"), ["key", "key2"]).where("doc_id > first").select("doc_id").distinct()
+              .join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_anti").withColumn("copy", F.lit(True)))
 
     def windows(batches):
         hasher, second = Hasher(), Hasher(seed=2)
@@ -113,7 +114,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
                     span, row = part.of(i), part.first_row + i
                     n = span.stop - span.start
                     out = np.zeros(n, bool)
-                    if copy[row].as_py():
+                    if copy[row].as_py() and n >= window:
                         out[:] = True
                     elif gone[row].is_valid:
                         hit = np.isin(hasher.windows(part.hashes[span], window).view(np.int64), np.asarray(gone[row].values))
@@ -130,7 +131,7 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_words": pa.array(totals, pa.int64()),
                                               "n_removed": pa.array(removed, pa.int64()), "kept_sha256": pa.array(digests, pa.string())})
 
-    return (shuffled.join(repeated, "doc_id", "left").join(copies.distinct(), "doc_id", "left")
+    return (shuffled.join(repeated, "doc_id", "left").join(copies, "doc_id", "left")
             .select("doc_id", "text", "gone", "copy")
             .mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_sha256 string")
             .withColumn("doc_id", F.expr(f"nullif(doc_id, {NO_ID}L)")))

@@ -17,6 +17,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class WordEncoder:
 
     Such a tokenizer gives a text the ids of its words in order. Words of Latin letters, with or without closing
     marks, need no normalising beyond lower case and go straight to the tokenizer's model. Tokenizers that work
-    otherwise, as a probe shows, encode each text whole. Special tokens are ordinary text.
+    otherwise, as a probe shows, encode each text whole, and so do texts that hold the name of a special token.
     """
 
     PROBE = ["Ab cd", "Ab", "cd", "\u00c9tat.", "!"]
@@ -55,7 +56,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.full = Tokenizer.from_str(definition)
-        self.full.encode_special_tokens = True
+        self.marks = [t.content for t in self.full.get_added_tokens_decoder().values() if t.special]
         self.model = self.full.model
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         rest = [b for b in range(256) if b not in printable]
@@ -103,11 +104,19 @@ class WordEncoder:
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of consecutive texts, and the bounds of each text in them; null texts are empty."""
-        if not self.by_word:
-            for low in range(0, len(column), 64):
-                found = self._whole(column.slice(low, 64).fill_null("").to_pylist())
-                yield np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([0, *map(len, found)])
-            return
+        whole = np.full(len(column), not self.by_word)
+        for mark in self.marks if self.by_word else ():
+            whole |= pc.match_substring(column, mark).fill_null(False).to_numpy(zero_copy_only=False)
+        cuts = [0, *(np.flatnonzero(np.diff(whole)) + 1).tolist(), len(column)]
+        for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+            yield from (self._texts if low < high and whole[low] else self._by_words)(column.slice(low, high - low))
+
+    def _texts(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for low in range(0, len(column), 64):
+            found = self._whole(column.slice(low, 64).fill_null("").to_pylist())
+            yield np.fromiter(chain.from_iterable(found), np.uint32), np.cumsum([0, *map(len, found)])
+
+    def _by_words(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for part in self.hasher.texts(column):
             word, keys = pd.factorize(part.hashes)
             first = np.empty(len(keys), np.int64)
