@@ -19,6 +19,7 @@ RULES = (
 )
 TRAINING_URLS = 20_000
 SUFFIX_CELLS = 4096
+FOLDS = 5
 FEATURES = ["length", "host_length", "depth", "labels", "digits", "hyphens", "entropy", "parameters", "suffix_share", "suffix_blocked"]
 
 
@@ -60,7 +61,8 @@ def judge_urls(pages: DataFrame, rules=RULES, training_urls: int = TRAINING_URLS
     """(page_id, host, path, rule, verdict, blocked_probability) for every row of ``pages`` (page_id, url).
 
     Urls that a rule fits take its verdict and are the labelled examples. The trees learn from about ``training_urls`` of them
-    at most, chosen by the hash of the url; suffix statistics come from all rows. Without examples of both
+    at most, chosen by the hash of the url; suffix statistics come from all rows but those of the url's own fifth, so that
+    no url is described by its own label. Without examples of both
     verdicts there is nothing to learn, and urls without a rule take the only verdict seen, or allow. Null urls are judged as empty.
     """
     host, path = url_parts(F.col("url"))
@@ -70,15 +72,19 @@ def judge_urls(pages: DataFrame, rules=RULES, training_urls: int = TRAINING_URLS
         listed = F.when(F.col("rule") == rule, verdict).otherwise(listed)
     known = cut_lineage(lexical_features(named.withColumn("listed", listed)))
     label = F.when(F.col("listed") == "block", 1.0).when(F.col("listed") == "allow", 0.0)
-    cells = cut_lineage(known.groupBy("cell").agg(F.count("*").alias("rows"), F.count(label).alias("examples"), F.coalesce(F.sum(label), F.lit(0.0)).alias("blocks")))
+    known = known.withColumn("fold", F.pmod(F.xxhash64("url", F.lit(3)), F.lit(FOLDS)).cast("int"))
+    cells = cut_lineage(known.groupBy("cell", "fold").agg(F.count("*").alias("rows"), F.count(label).alias("examples"), F.coalesce(F.sum(label), F.lit(0.0)).alias("blocks")))
     rows, examples, blocks = cells.agg(F.sum("rows"), F.sum("examples"), F.sum("blocks")).first()
     result = ["page_id", "host", "path", "rule"]
     if not examples or blocks in (0, examples):
         only = "block" if examples and blocks else "allow"
         return known.select(*result, F.coalesce("listed", F.lit(only)).alias("verdict"), F.lit(None).cast("double").alias("blocked_probability"))
-    cells = cells.select("cell", (F.col("rows") / rows).alias("suffix_share"),
-                         ((F.col("blocks") + blocks / examples) / (F.col("examples") + 1)).alias("suffix_blocked"))
-    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known.join(F.broadcast(cells), "cell"))
+    sums = cells.groupBy("cell").agg(*(F.sum(c).alias(f"all_{c}") for c in ("rows", "examples", "blocks")))
+    others = lambda c: F.col(f"all_{c}") - F.col(c)
+    # At most a row for each cell and fold.
+    cells = cells.join(sums, "cell").select("cell", "fold", (F.col("all_rows") / rows).alias("suffix_share"),
+                                            ((others("blocks") + blocks / examples) / (others("examples") + 1)).alias("suffix_blocked"))
+    ready = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(known.join(F.broadcast(cells), ["cell", "fold"]))
     chosen = F.pmod(F.xxhash64("url", F.lit(7)), F.lit(1 << 20)) < training_urls / examples * (1 << 20)
     trees = GBTClassifier(maxIter=15, maxDepth=4, seed=7, labelCol="label")
     model = trees.fit(cut_lineage(ready.withColumn("label", label).where(F.col("label").isNotNull() & chosen).select("features", "label")))
