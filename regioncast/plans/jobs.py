@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from regioncast import config
 from regioncast.functions import abs_pct_error
-from regioncast.operators import ahead, boosting, catalog, cleaning, features, metrics, refinement, regions, seasonal, series, smoothing
+from regioncast.operators import ahead, boosting, catalog, cleaning, features, metrics, monthly_seasonal, refinement, regions, seasonal, series, smoothing
 from regioncast.plans import forecast as fc
-from regioncast.plans import incremental, training, tuning
+from regioncast.plans import incremental, monthly_models, training, tuning
 from regioncast.plans.stages import run_forecast_stages as run_stages
 from regioncast.session import checkpoint_root, cut_lineage, new_work_dir
 from regioncast.sources import layout, tables
@@ -469,6 +469,17 @@ def monthly_incremental_series(spark: SparkSession, data_dir: str, table_dir: st
     return incremental.demand_from_counts(tables.read_published(spark, table_dir))
 
 
+def monthly_seasonal_refit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Add the months of the demand series one by one; forecast every month's hours from the months before it."""
+    store = store or new_work_dir(spark, "monthly_models")
+    hours = series.hourly_rollup(fc.demand_series(spark, data_dir)).withColumn("month", monthly_seasonal.month_of("ds"))
+    hours.write.partitionBy("month").parquet(f"{store}/hours")
+    hours = spark.read.schema("region int, ds timestamp_ntz, y long, month string").parquet(f"{store}/hours")
+    for month in sorted(r["month"] for r in hours.select("month").distinct().collect()):
+        monthly_models.add_month(hours.where(F.col("month") == month), month, store)
+    return monthly_seasonal.forecast_hours(hours, monthly_models.saved_models(spark, store))
+
+
 def stage_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the series, train and test tables as text and read them back by header with declared schemas."""
     out_dir = out_dir or new_work_dir(spark, "stage_text")
