@@ -1,10 +1,9 @@
-"""Incremental regional demand: merge each monthly trip file into stored bucket counts.
+"""Incremental regional demand: each monthly trip file is counted once and merged into the stored bucket counts.
 
-The stored counts are a published table whose manifest lists the files merged so far. Merging a
-file adds its cleaned trip counts to the stored counts on (region, bucket) and publishes the result
-with the file added to the list; a file already listed is skipped, so a rerun after a stop goes on
-where it stopped. Counts add, so the result does not depend on the merge order. The demand series
-is then derived from the stored counts with the usual gap-free grid and imputation.
+The stored counts are kept in parts, one for each file, so a merge writes that file's counts alone. The manifest records
+which edition of each file is merged. A file merged before is skipped, so a rerun after a stop goes on where it stopped; a
+corrected edition replaces all that the earlier one contributed, without reading the other files. Counts add by
+region and bucket, so the result does not depend on the merge order.
 """
 
 from __future__ import annotations
@@ -14,42 +13,41 @@ from pyspark.sql import functions as F
 
 from regioncast import config
 from regioncast.operators import cleaning, regions, series
-from regioncast.sources import tables
+from regioncast.sources.parts import parts, put_parts, read_parts
 from regioncast.sources.trips import read_raw_trips
 
 TS = "tpep_pickup_datetime"
+COUNTS_SCHEMA = f"{TS} timestamp_ntz, region int, total_pickups long"
+FIRST = "first"
 
 
-def merged_files(spark: SparkSession, table_dir: str) -> list[str]:
-    manifest = tables.latest_manifest(spark, table_dir)
-    return list(manifest.get("files", [])) if manifest else []
+def merged_files(spark: SparkSession, table_dir: str) -> dict[str, str]:
+    """The edition merged of each file."""
+    return {name: facts["edition"] for name, facts in parts(spark, table_dir).items()}
 
 
-def merge_file(spark: SparkSession, trips_path: str, source_file: str, centres: DataFrame, scaler: DataFrame, table_dir: str) -> bool:
-    """Add one file's counts into the stored counts; False if it was merged before."""
-    done = merged_files(spark, table_dir)
-    if source_file in done:
+def merge_file(spark: SparkSession, trips_path: str, source_file: str, centres: DataFrame, scaler: DataFrame, table_dir: str,
+               edition: str = FIRST) -> bool:
+    """Merge one file's counts in place of those of its earlier edition; False if this edition is the one merged already."""
+    if merged_files(spark, table_dir).get(source_file) == edition:
         return False
     trips = cleaning.clean_trips(read_raw_trips(spark, trips_path, [source_file]))
     counts = series.bucket_counts(regions.assign_regions(trips, centres, scaler))
-    if done:
-        current = tables.read_published(spark, table_dir)
-        counts = (
-            current.unionByName(counts)
-            .groupBy(TS, "region")
-            .agg(F.sum("total_pickups").cast("long").alias("total_pickups"))
-        )
-    tables.publish_parquet(counts, table_dir, files=done + [source_file])
+    put_parts(counts.withColumn("part", F.lit(source_file)), table_dir, [source_file], edition=edition)
     return True
 
 
 def merge_files(spark: SparkSession, trips_path: str, files: list[str], centres: DataFrame, scaler: DataFrame, table_dir: str) -> list[str]:
-    """Merge ``files`` in name order; returns the files merged by this call."""
-    merged = []
-    for f in sorted(files):
-        if merge_file(spark, trips_path, f, centres, scaler, table_dir):
-            merged.append(f)
-    return merged
+    """Merge those of ``files`` of which no edition is merged yet, in name order; returns them."""
+    new = sorted(set(files) - set(merged_files(spark, table_dir)))
+    for file in new:
+        merge_file(spark, trips_path, file, centres, scaler, table_dir)
+    return new
+
+
+def merged_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trips by region and bucket over all merged files."""
+    return read_parts(spark, table_dir, COUNTS_SCHEMA).groupBy(TS, "region").agg(F.sum("total_pickups").alias("total_pickups"))
 
 
 def source_files(spark: SparkSession, trips_path: str) -> list[str]:

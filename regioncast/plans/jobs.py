@@ -466,7 +466,7 @@ def monthly_incremental_series(spark: SparkSession, data_dir: str, table_dir: st
     trips_path = f"{data_dir.rstrip('/')}/trips.parquet"
     centres, scaler = fc.saved_regions(spark, data_dir)
     incremental.merge_files(spark, trips_path, incremental.source_files(spark, trips_path), centres, scaler, table_dir)
-    return incremental.demand_from_counts(tables.read_published(spark, table_dir))
+    return incremental.demand_from_counts(incremental.merged_counts(spark, table_dir))
 
 
 def monthly_seasonal_refit(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

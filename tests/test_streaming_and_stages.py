@@ -83,7 +83,7 @@ def test_incremental_merge_is_idempotent_and_order_free(spark, small_dir):
     assert incremental.merge_files(spark, trips_path, files, centres, scaler, a) == []
     for f in reversed(files):
         incremental.merge_file(spark, trips_path, f, centres, scaler, b)
-    ca, cb = tables.read_published(spark, a), tables.read_published(spark, b)
+    ca, cb = incremental.merged_counts(spark, a), incremental.merged_counts(spark, b)
     assert ca.exceptAll(cb).count() == 0 and cb.exceptAll(ca).count() == 0
     batch = series.bucket_counts(regions.assign_regions(
         cleaning.clean_trips(read_raw_trips(spark, trips_path, None)), centres, scaler))
