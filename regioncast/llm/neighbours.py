@@ -15,7 +15,9 @@ from regioncast.llm.components import connected_components, local_roots
 from regioncast.session import cut_lineage
 
 TREES = 8
-SPILL = 0.03
+#: Width of the margin at a split, in standard deviations of a random unit vector's projection.
+SPILL = 0.24
+NODE_VECTORS = 16
 LEAF_ROWS = 1000
 TRAINING_VECTORS = 20_000
 
@@ -23,26 +25,36 @@ TRAINING_VECTORS = 20_000
 def plant(sample: np.ndarray, depth: int, seed: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Directions and cuts of each level of a tree; a cut is the median of the sampled vectors that reach its node.
 
-    Nodes that no sampled vector reaches are cut at the origin.
+    A tree may be deeper than the sample can tell nodes apart. Below that level, the nodes under the same last fitted node share the cut that halves
+    its sampled vectors, and a level has one direction. So the tree's size does not follow the number of vectors.
     """
     random, node, levels = np.random.default_rng(seed), np.zeros(len(sample), np.int64), []
+    fitted = int(np.log2(max(len(sample) / NODE_VECTORS, 1)))
     for level in range(depth):
-        ways = random.normal(size=(1 << level, sample.shape[1]))
+        ways = random.normal(size=(1 << level if level <= fitted else 1, sample.shape[1]))
         ways /= np.linalg.norm(ways, axis=1, keepdims=True)
-        at, cuts = np.einsum("ij,ij->i", sample, ways[node]), np.zeros(1 << level)
-        for n in np.unique(node):
-            cuts[n] = np.median(at[node == n])
-        node = 2 * node + (at > cuts[node])
+        cuts = np.zeros(1 << min(level, fitted))
+        top = _fitted_node(node, level, cuts)
+        at = np.einsum("ij,ij->i", sample, ways[top % len(ways)])
+        for n in np.unique(top):
+            cuts[n] = np.median(at[top == n])
+        node = 2 * node + (at > cuts[top])
         levels.append((ways, cuts))
     return levels
 
 
-def leaves(vectors: np.ndarray, tree: list[tuple[np.ndarray, np.ndarray]], spill: float) -> tuple[np.ndarray, np.ndarray]:
+def _fitted_node(node: np.ndarray, level: int, cuts: np.ndarray) -> np.ndarray:
+    """The last node above each node, or itself, that has a cut of its own."""
+    return node >> (level - (len(cuts).bit_length() - 1))
+
+
+def leaves(vectors: np.ndarray, tree: list[tuple[np.ndarray, np.ndarray]], margin: float) -> tuple[np.ndarray, np.ndarray]:
     """(row, leaf) of every leaf that each vector belongs to."""
     row, node = np.arange(len(vectors)), np.zeros(len(vectors), np.int64)
-    for ways, cuts in tree:
-        off = np.einsum("ij,ij->i", vectors[row], ways[node]) - cuts[node]
-        both = np.flatnonzero(np.abs(off) < spill)
+    for level, (ways, cuts) in enumerate(tree):
+        top = _fitted_node(node, level, cuts)
+        off = np.einsum("ij,ij->i", vectors[row], ways[top % len(ways)]) - cuts[top]
+        both = np.flatnonzero(np.abs(off) < margin)
         side = (off > 0).astype(np.int64)
         row, node = np.concatenate([row, row[both]]), np.concatenate([2 * node + side, 2 * node[both] + 1 - side[both]])
     return row, node
@@ -85,7 +97,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, trees: int = TREES, spil
         chosen = lone.where((F.col("size") == size) & (F.pmod(F.xxhash64("vec_id"), F.lit(1 << 20)) < share))
         sample = np.array([r["v"] for r in chosen.orderBy("vec_id").select("v").collect()], float).reshape(-1, size)
         sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-        depth = max(0, min(int(np.ceil(np.log2(max(count, 1) / leaf_rows))), int(np.log2(training_vectors / 16))))
+        depth = max(0, int(np.ceil(np.log2(max(count, 1) / leaf_rows))))
         forests[size] = [plant(sample, depth, seed) for seed in range(trees)]
     model = spark.sparkContext.broadcast(forests)
 
@@ -96,7 +108,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, trees: int = TREES, spil
                 part = batch.filter(pa.array(kinds == size))
                 vectors = np.asarray(part.column(1).flatten()).reshape(-1, size)
                 unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                found = [leaves(unit, tree, spill) for tree in model.value[int(size)]]
+                found = [leaves(unit, tree, spill / np.sqrt(size)) for tree in model.value[int(size)]]
                 row = np.concatenate([r for r, _ in found])
                 cell = np.concatenate([(t << 32) + leaf for t, (_, leaf) in enumerate(found)]) + (int(size) << 40)
                 order = np.lexsort((cell, row))

@@ -31,7 +31,26 @@ def test_vector_groups_match_all_pairs(spark):
     one, two = np.nonzero(near)
     root = neighbours.local_roots(len(near), one, two)
     for leaf_rows in (1000, 8):
-        found = {r.vec_id: r for r in neighbours.near_vectors(table, leaf_rows=leaf_rows, spill=0.2).collect()}
+        found = {r.vec_id: r for r in neighbours.near_vectors(table, leaf_rows=leaf_rows, spill=0.8).collect()}
         assert [(found[i].n_links, found[i].component_id) for i in range(len(near))] == list(zip(near.sum(axis=1) - 1, root, strict=True))
         assert all((found[200 + i].n_links, found[200 + i].kept) == (0, True) for i in range(len(odd)))
     assert neighbours.near_vectors(table.where("vec_id < 0")).count() == 0
+
+
+def test_deep_trees_find_most_near_pairs_in_leaves_that_stay_small():
+    """Trees far deeper than their sample can fit: pairs just within the threshold still meet, at any dimension."""
+    for size in (16, 128):
+        random = np.random.default_rng(size)
+        base = random.normal(size=(20_000, size))
+        base /= np.linalg.norm(base, axis=1, keepdims=True)
+        other = random.normal(size=base.shape)
+        other -= np.einsum("ij,ij->i", other, base)[:, None] * base
+        near = 0.905 * base + np.sqrt(1 - 0.905**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+        met, largest, places = np.zeros(len(base), bool), 0, 0
+        for seed in range(neighbours.TREES):
+            tree = neighbours.plant(base[:500], 9, seed)
+            (one, a), (two, b) = (neighbours.leaves(v, tree, neighbours.SPILL / np.sqrt(size)) for v in (base, near))
+            met[np.intersect1d(one << 32 | a, two << 32 | b) >> 32] = True
+            largest, places = max(largest, np.bincount(a).max()), places + len(a)
+        assert met.mean() >= 0.9
+        assert places <= 8 * neighbours.TREES * len(base) and largest <= 30 * len(base) / 2**9
