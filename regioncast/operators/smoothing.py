@@ -1,9 +1,10 @@
 """Exponential smoothing per region and the search for each region's smoothing factor.
 
-The recurrence s0 = y0, st = a*yt + (1-a)*s(t-1) has no window-frame form, so it runs as a grouped
-Pandas function: one group is one region's gap-free series, whose length is fixed by the time
-span (96 rows a day), not by the number of trips. All smoothing factors of the grid are carried
-through one pass over the series as a vector.
+The recurrence s0 = y0, st = a*yt + (1-a)*s(t-1) has no window-frame form, but it can be cut anywhere: over a stretch of n rows
+it is the linear map s -> (1-a)^n * s + b. A series is therefore cut into stretches of four weeks, which many tasks work on at
+once. A first pass finds every stretch's map, the maps are applied in order of time to find where each stretch starts, and a second pass
+runs the recurrence inside the stretches. A task never holds more than one stretch, however long the series is. All smoothing factors of the
+grid go through together as a vector.
 """
 
 from __future__ import annotations
@@ -17,51 +18,59 @@ from regioncast import config
 from regioncast.functions import alpha_grid
 
 TS = "tpep_pickup_datetime"
+STRETCH_DAYS = 28
 
 
-def ewma_matrix(y: np.ndarray, alphas: np.ndarray) -> np.ndarray:
-    """EWMA of ``y`` for every alpha at once: shape (len(y), len(alphas))."""
-    n = len(y)
-    out = np.empty((n, len(alphas)), dtype=np.float64)
-    if n == 0:
-        return out
+def ewma_matrix(y: np.ndarray, alphas: np.ndarray, before: np.ndarray | None = None) -> np.ndarray:
+    """EWMA of ``y`` for every alpha at once: shape (len(y), len(alphas)).
+
+    ``before`` holds the smoothed values of the row before ``y``; without it the series starts at its first value.
+    """
+    out = np.empty((len(y), len(alphas)), dtype=np.float64)
     keep = 1.0 - alphas
-    s = np.full(len(alphas), float(y[0]))
-    out[0] = s
-    for t in range(1, n):
-        s = alphas * y[t] + keep * s
-        out[t] = s
+    for t, value in enumerate(y):
+        before = np.full(len(alphas), float(value)) if before is None else alphas * value + keep * before
+        out[t] = before
     return out
 
 
-def ewma(y: np.ndarray, alpha: float) -> np.ndarray:
-    return ewma_matrix(np.asarray(y, dtype=np.float64), np.array([alpha]))[:, 0]
-
-
-def _spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition by key into a fixed number of partitions, so adaptive execution does not
-    merge the regions of a small series into one Python task."""
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism * 4, key)
+def ewma(y: np.ndarray, alpha: float, before: float | None = None) -> np.ndarray:
+    start = None if before is None else np.array([before])
+    return ewma_matrix(np.asarray(y, dtype=np.float64), np.array([alpha]), start)[:, 0]
 
 
 def ape(y: np.ndarray, p: np.ndarray, eps: float = config.APE_EPS) -> np.ndarray:
     return np.abs(y - p) / np.maximum(np.abs(y), eps)
 
 
-def _scores(alphas: list[float], causal: bool, value: str, ts: str, key: str):
-    grid = np.array(alphas, dtype=np.float64)
+def _stretches(series: DataFrame, key: str, ts: str, days: int) -> DataFrame:
+    """``series`` with the number of each row's stretch of time, partitioned by key and stretch.
+
+    The partition count is fixed, so adaptive execution does not merge the stretches of a small series into one Python task.
+    """
+    number = F.floor(F.datediff(F.col(ts), F.lit("1970-01-01")) / F.lit(days)).cast("int")
+    return series.withColumn("_stretch", number).repartition(series.sparkSession.sparkContext.defaultParallelism * 2, key, "_stretch")
+
+
+def _starts(stretches: DataFrame, alphas: np.ndarray, key: str, ts: str, value: str) -> DataFrame:
+    """Per key and stretch: the smoothed values of the row before it, one for each alpha; null for a key's first stretch."""
+
+    def as_map(rows: pd.DataFrame) -> pd.DataFrame:
+        y = rows.sort_values(ts)[value].to_numpy(np.float64)
+        weights = alphas * (1.0 - alphas) ** np.arange(len(y) - 1, -1, -1)[:, None]
+        return pd.DataFrame({key: rows[key].iloc[:1], "_stretch": rows["_stretch"].iloc[:1], "first": y[:1], "size": [len(y)], "added": [y @ weights]})
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        y = pdf[value].to_numpy(dtype=np.float64)
-        if len(y) < 2:
-            return pd.DataFrame({key: pd.Series([], dtype="int32"), "alpha": [], "mape": []})
-        s = ewma_matrix(y, grid)
-        pred = s[:-1] if causal else s[1:]
-        err = ape(y[1:, None], pred).mean(axis=0)
-        return pd.DataFrame({key: np.int32(pdf[key].iloc[0]), "alpha": grid, "mape": err})
+    def in_order(maps: pd.DataFrame) -> pd.DataFrame:
+        maps = maps.sort_values("_stretch")
+        before, starts = np.full(len(alphas), maps["first"].iloc[0]), []
+        for size, added in zip(maps["size"], maps["added"], strict=True):
+            starts.append(before if starts else None)
+            before = (1.0 - alphas) ** size * before + added
+        return maps[[key, "_stretch"]].assign(before=starts)
 
-    return score
+    maps = stretches.select(key, "_stretch", ts, value).groupBy(key, "_stretch").applyInPandas(
+        as_map, f"{key} int, _stretch int, first double, size long, added array<double>")
+    return maps.groupBy(key).applyInPandas(in_order, f"{key} int, _stretch int, before array<double>")
 
 
 def alpha_scores(
@@ -71,6 +80,7 @@ def alpha_scores(
     key: str = "region",
     ts: str = TS,
     value: str = "total_pickups",
+    days: int = STRETCH_DAYS,
 ) -> DataFrame:
     """MAPE of the smoothed series for every alpha and key, the first row of each key skipped.
 
@@ -78,11 +88,24 @@ def alpha_scores(
     that has just absorbed it); with ``causal=True`` with the smoothed value of the row before,
     a one-step-ahead forecast. Keys with a single row get no scores.
     """
-    alphas = alphas or alpha_grid()
-    fn = _scores(alphas, causal, value, ts, key)
-    return _spread(series.select(key, ts, value), key).groupBy(key).applyInPandas(
-        fn, schema=f"{key} int, alpha double, mape double"
-    )
+    grid = np.array(alphas or alpha_grid(), dtype=np.float64)
+    stretches = _stretches(series.select(key, ts, value), key, ts, days)
+
+    def errors(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        y = rows.sort_values(ts)[value].to_numpy(np.float64)
+        before = start["before"].iloc[0]
+        smoothed = ewma_matrix(y, grid, before)
+        if before is None:
+            y, earlier, smoothed = y[1:], smoothed[:-1], smoothed[1:]
+        else:
+            earlier = np.vstack([before, smoothed[:-1]])
+        total = ape(y[:, None], earlier if causal else smoothed).sum(axis=0)
+        return pd.DataFrame({key: rows[key].iloc[0], "alpha": grid, "total": total, "compared": len(y)})
+
+    parts = stretches.groupBy(key, "_stretch").cogroup(_starts(stretches, grid, key, ts, value).groupBy(key, "_stretch")).applyInPandas(
+        errors, f"{key} int, alpha double, total double, compared long")
+    return (parts.groupBy(key, "alpha").agg(F.sum("total").alias("total"), F.sum("compared").alias("compared"))
+            .where("compared > 0").select(key, "alpha", (F.col("total") / F.col("compared")).alias("mape")))
 
 
 def best_alpha(scores: DataFrame, key: str = "region") -> DataFrame:
@@ -98,61 +121,22 @@ def smooth(
     ts: str = TS,
     value: str = "total_pickups",
     out: str = "avg_pickups",
+    days: int = STRETCH_DAYS,
 ) -> DataFrame:
-    """Add the EWMA of ``value`` with each key's ``best_alpha`` (inner match: keys without one drop).
+    """Add the EWMA of ``value`` with each key's ``best_alpha`` (keys without one drop).
 
-    The alpha table holds one row per key, so it is broadcast; the series is then grouped by key.
+    The alpha table has one row per key, so it is collected and travels with the functions.
     """
-    joined = series.join(F.broadcast(alphas.select(key, "best_alpha")), key, "inner")
-    cols = [f for f in series.schema.fields]
-    out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in cols] + [f"{out} double"])
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        a = float(pdf["best_alpha"].iloc[0])
-        pdf[out] = ewma(pdf[value].to_numpy(dtype=np.float64), a)
-        return pdf[[f.name for f in cols] + [out]]
-
-    return _spread(joined, key).groupBy(key).applyInPandas(run, schema=out_schema)
-
-
-def smooth_with_best_alpha(
-    series: DataFrame,
-    alphas: list[float] | None = None,
-    causal: bool = False,
-    key: str = "region",
-    ts: str = TS,
-    value: str = "total_pickups",
-    out: str = "avg_pickups",
-    shift: int = 0,
-    spread: bool = True,
-) -> DataFrame:
-    """Score the grid, pick each key's best alpha and smooth with it, in one grouped pass.
-
-    The choice depends only on the key's own series, so no join is needed; the result equals
-    ``smooth(series, best_alpha(alpha_scores(series, alphas, causal)))``. Keys with a single row drop.
-    With ``shift=1`` each row gets the smoothed value of the row before (null on the first row).
-    Pass ``spread=False`` when ``series`` is already hash-partitioned by ``key``, to reuse it.
-    """
-    grid = np.array(alphas or alpha_grid(), dtype=np.float64)
-    cols = [f for f in series.schema.fields]
-    out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}" for f in cols] + [f"{out} double"])
-    names = [f.name for f in cols]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts)
-        y = pdf[value].to_numpy(dtype=np.float64)
-        if len(y) < 2:
-            return pdf.iloc[0:0][names].assign(**{out: pd.Series([], dtype="float64")})
-        s = ewma_matrix(y, grid)
-        pred = s[:-1] if causal else s[1:]
-        err = ape(y[1:, None], pred).mean(axis=0)
-        best = int(np.argmin(err))
-        smoothed = s[:, best]
-        if shift:
-            smoothed = np.concatenate([np.full(shift, np.nan), smoothed[:-shift]])
-        pdf[out] = smoothed
-        return pdf[names + [out]]
-
-    source = _spread(series, key) if spread else series
-    return source.groupBy(key).applyInPandas(run, schema=out_schema)
+    chosen = {r[key]: r["best_alpha"] for r in alphas.select(key, "best_alpha").collect()}
+    grid = np.array(sorted(set(chosen.values())), dtype=np.float64)
+    stretches = _stretches(series.where(F.col(key).isin(list(chosen))), key, ts, days)
+    names = series.columns
+
+    def run(rows: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(ts)
+        alpha, before = chosen[rows[key].iloc[0]], start["before"].iloc[0]
+        known = None if before is None else before[np.searchsorted(grid, alpha)]
+        return rows[names].assign(**{out: ewma(rows[value].to_numpy(np.float64), alpha, known)})
+
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in series.schema.fields] + [f"{out} double"])
+    return stretches.groupBy(key, "_stretch").cogroup(_starts(stretches, grid, key, ts, value).groupBy(key, "_stretch")).applyInPandas(run, schema)

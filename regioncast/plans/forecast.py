@@ -50,13 +50,9 @@ def demand_series(spark: SparkSession, data_dir: str, centres=None, scaler=None,
 
 
 def smoothed_series(demand: DataFrame, causal: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(series with avg_pickups at each region's best alpha, best alpha per region).
-
-    The smoothed series comes from one grouped pass; the best-alpha table is a separate lazy
-    plan, computed only where a job reads it.
-    """
-    best = smoothing.best_alpha(smoothing.alpha_scores(demand, causal=causal))
-    return smoothing.smooth_with_best_alpha(demand, causal=causal), best
+    """(series with avg_pickups at each region's best alpha, best alpha per region)."""
+    best = cut_lineage(smoothing.best_alpha(smoothing.alpha_scores(demand, causal=causal)))
+    return smoothing.smooth(demand, best), best
 
 
 def feature_splits(smoothed: DataFrame, causal: bool = False, persist: bool = True) -> DataFrame:
@@ -66,22 +62,8 @@ def feature_splits(smoothed: DataFrame, causal: bool = False, persist: bool = Tr
 
 
 def feature_table(demand: DataFrame, causal: bool = False, persist: bool = True) -> DataFrame:
-    """The split feature table from the demand series with a single shuffle on the region key.
-
-    The series is hash-partitioned by region once; the window features and then the grouped
-    smoothing pass both run on that partitioning. Equal to ``feature_splits(smoothed_series(demand))``.
-    """
-    from pyspark.sql import functions as F
-
-    spread = demand.repartition(demand.sparkSession.sparkContext.defaultParallelism * 4, "region")
-    cols = {**features.calendar_columns(), **features.lag_columns(), **features.rolling_columns()}
-    with_windows = spread.withColumns(cols)
-    if causal:
-        w = features._w("region", features.TS)
-        with_windows = with_windows.withColumns({c: F.lag(F.col(c), 1).over(w) for c in features.ROLLING_COLUMNS})
-    smoothed = smoothing.smooth_with_best_alpha(with_windows, causal=causal, shift=1 if causal else 0, spread=False)
-    out = features.month_split(smoothed.select(*features.FEATURE_COLUMNS).dropna())
-    return cut_lineage(out) if persist else out
+    """The split feature table of a demand series."""
+    return feature_splits(smoothed_series(demand, causal)[0], causal, persist)
 
 
 def features_for(spark: SparkSession, data_dir: str, causal: bool = False) -> DataFrame:

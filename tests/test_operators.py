@@ -342,12 +342,24 @@ def test_stage_text_header_must_hold_declared_columns(spark, tmp_path):
         tables.read_stage_csv(spark, str(tmp_path / "short"), SERIES_SCHEMA)
 
 
-def test_one_pass_smoothing_equals_score_pick_and_smooth(spark):
-    df = series_frame(spark, Y + [7, 1, 9]).unionByName(series_frame(spark, [3, 8, 8, 2, 30, 4], region=1)).unionByName(
-        series_frame(spark, [5], region=2))
+def test_a_series_cut_into_stretches_is_smoothed_as_a_whole(spark):
+    rng = np.random.default_rng(5)
+    counts = {0: rng.integers(1, 40, 700), 1: rng.integers(1, 9, 130), 2: np.array([5])}
+    df = None
+    for region, y in counts.items():
+        one = series_frame(spark, y.tolist(), region=region)
+        df = one if df is None else df.unionByName(one)
     for causal in (False, True):
-        best = smoothing.best_alpha(smoothing.alpha_scores(df, causal=causal))
-        a = smoothing.smooth(df, best).orderBy("region", TS).collect()
-        b = smoothing.smooth_with_best_alpha(df, causal=causal).orderBy("region", TS).collect()
-        assert [tuple(r) for r in a] == [tuple(r) for r in b]
-        assert {r["region"] for r in b} == {0, 1}
+        scores = {(r["region"], r["alpha"]): r["mape"] for r in smoothing.alpha_scores(df, causal=causal, days=1).collect()}
+        best = smoothing.best_alpha(smoothing.alpha_scores(df, causal=causal, days=1))
+        chosen = {r["region"]: r["best_alpha"] for r in best.collect()}
+        assert {region for region, _ in scores} == set(chosen) == {0, 1}
+        smoothed = smoothing.smooth(df, best, days=1).toPandas().sort_values(["region", TS])
+        assert set(smoothed["region"]) == {0, 1}
+        for region, alpha in chosen.items():
+            y = counts[region].astype(float)
+            for tried in (0.05, 0.3, 0.55):
+                whole = smoothing.ewma(y, tried)
+                wanted = (np.abs(y[1:] - (whole[:-1] if causal else whole[1:])) / y[1:]).mean()
+                assert math.isclose(next(m for (r, a), m in scores.items() if r == region and math.isclose(a, tried)), wanted, rel_tol=1e-12)
+            assert np.allclose(smoothed.loc[smoothed["region"] == region, "avg_pickups"], smoothing.ewma(y, alpha), rtol=1e-12)
