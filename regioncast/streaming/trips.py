@@ -67,27 +67,32 @@ def read_cleaned(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def _month_folders(table_dir: str, manifest: dict | None) -> dict[str, str]:
-    """Where the live counts of each month lie."""
+    """Where the rows of each month lie."""
     return {month: f"{table_dir}/{version}/month={month}" for month, version in (manifest or {}).get("months", {}).items()}
 
 
+def upsert_by_month(updated: DataFrame, table_dir: str, schema: str) -> None:
+    """Replace or add the rows of ``updated`` by region and bucket in a table stored by month; other months stay as they are."""
+    spark, month = updated.sparkSession, F.substring(F.col(TS).cast("string"), 1, 7).alias("month")
+    updated = updated.select(month, "*").persist()
+    months = [r.month for r in updated.select("month").distinct().collect()]
+    if months:
+        manifest = tables.latest_manifest(spark, table_dir)
+        stored = _month_folders(table_dir, manifest)
+        touched, merged = [stored[m] for m in months if m in stored], updated
+        if touched:
+            old = spark.read.schema(schema).parquet(*touched).join(updated.select(TS, "region"), [TS, "region"], "left_anti")
+            merged = updated.unionByName(old.select(month, "*"))
+        version = tables.new_version()
+        kept = (manifest or {}).get("months", {})
+        tables.publish_parquet(merged.repartition("month"), table_dir, partition_by=["month"], version=version,
+                               months=kept | dict.fromkeys(months, version))
+    updated.unpersist()
+
+
 def _upsert_counts(table_dir: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.select(F.substring(F.col(TS).cast("string"), 1, 7).alias("month"), TS, "region", F.col("total_pickups").cast("long")).persist()
-        months = [r.month for r in updated.select("month").distinct().collect()]
-        if months:
-            manifest = tables.latest_manifest(spark, table_dir)
-            stored = _month_folders(table_dir, manifest)
-            touched, merged = [stored[m] for m in months if m in stored], updated
-            if touched:
-                old = spark.read.schema(COUNTS_SCHEMA).parquet(*touched).join(updated.select(TS, "region"), [TS, "region"], "left_anti")
-                merged = updated.unionByName(old.withColumn("month", F.substring(F.col(TS).cast("string"), 1, 7)))
-            version = tables.new_version()
-            kept = (manifest or {}).get("months", {})
-            tables.publish_parquet(merged.repartition("month"), table_dir, partition_by=["month"], version=version,
-                                   months=kept | dict.fromkeys(months, version))
-        updated.unpersist()
+        upsert_by_month(batch.select(TS, "region", F.col("total_pickups").cast("long")), table_dir, COUNTS_SCHEMA)
 
     return apply
 
@@ -122,8 +127,13 @@ def demand_counts_stream(
     return query
 
 
+def read_by_month(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
+    """The rows of a table stored by month."""
+    folders = _month_folders(table_dir, tables.latest_manifest(spark, table_dir)).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """The live counts: month, bucket start, region and pickups."""
-    folders = _month_folders(table_dir, tables.latest_manifest(spark, table_dir)).values()
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], COUNTS_SCHEMA)
+    counts = read_by_month(spark, table_dir, COUNTS_SCHEMA)
     return counts.select(F.substring(F.col(TS).cast("string"), 1, 7).alias("month"), TS, "region", "total_pickups")
