@@ -21,6 +21,9 @@ TRAINING_TEXTS = 400
 WORD_CHARS = 24
 ROUNDS = 3
 CHUNK_WORDS = 4000
+LONG_WORDS = 500
+BLOCK_CHARS = 64
+RESCALED = 16
 SLOT_BITS = 20
 STEP = 0x9E3779B97F4A7C15
 UNKNOWN = "und"
@@ -102,26 +105,56 @@ class Lattice:
                 total[end][hit] += total[end - length][hit] * chances[own[hit]]
         return total
 
+    def log_sums(self, words: list[str], chances: np.ndarray) -> np.ndarray:
+        """Log probability of words of any length, summed over all their segmentations, [word, language].
+
+        Characters are read in blocks. ``ahead`` holds the summed probabilities of the places that a piece from here can reach; they are
+        rescaled on the way, so that they stay within range.
+        """
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        order = np.argsort(-sizes, kind="stable")
+        sizes, words = sizes[order], [words[i] for i in order]
+        chances = np.vstack([chances, np.zeros(chances.shape[1])])
+        ahead = np.zeros((self.longest_piece + 1, len(words), chances.shape[1]))
+        ahead[0] = 1
+        scale, out = np.zeros(ahead.shape[1:]), np.empty(ahead.shape[1:])
+        for place in range(int(sizes.max(initial=0))):
+            step = place % BLOCK_CHARS
+            if step == 0:
+                parts = [w[place:place + BLOCK_CHARS + self.longest_piece - 1] for w in words[:ahead.shape[1]]]
+                found = self.pieces(parts, len(parts[0]))
+            here = found[step, :, :ahead.shape[1]]
+            reached = ahead[0] * chances[here]
+            ahead = np.concatenate([ahead[1:], np.zeros_like(ahead[:1])])
+            ahead[:len(here)] += reached
+            if place % RESCALED == 0:
+                scale += np.log(ahead[0])
+                ahead /= ahead[0].copy()
+            going = int(np.searchsorted(-sizes, -(place + 1)))
+            if going < ahead.shape[1]:
+                out[order[going:ahead.shape[1]]] = np.log(ahead[0, going:]) + scale[going:]
+                ahead, scale = ahead[:, :going], scale[:going]
+        return out
+
 
 def by_length(words: list[str]):
-    """(positions, words, length) of words of equal length, the begin mark added."""
-    marked = ["▁" + w for w in words]
-    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    """(positions, words, length) of words of equal length."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
     for size in np.unique(sizes):
         rows = np.flatnonzero(sizes == size)
         for low in range(0, len(rows), CHUNK_WORDS):
             part = rows[low:low + CHUNK_WORDS]
-            yield part, [marked[i] for i in part], int(size)
+            yield part, [words[i] for i in part], int(size)
 
 
 def split_long(word: str) -> list[str]:
-    """A word in runs of WORD_CHARS characters, so that its probability stays within range."""
+    """A word in runs of WORD_CHARS characters."""
     return [word[i:i + WORD_CHARS] for i in range(0, len(word), WORD_CHARS)]
 
 
 def fit_pieces(lattice: Lattice, counts: pd.DataFrame, languages: list[str]) -> np.ndarray:
-    """Piece probabilities [piece, language] from word counts (lang, word, n); long words teach all their runs."""
-    counts = counts.assign(word=counts["word"].map(split_long)).explode("word").groupby(["lang", "word"], as_index=False)["n"].sum()
+    """Piece probabilities [piece, language] from word counts (lang, word, n); long words teach in runs of WORD_CHARS characters."""
+    counts = counts.assign(word=("▁" + counts["word"]).map(split_long)).explode("word").groupby(["lang", "word"], as_index=False)["n"].sum()
     kinds = lattice.unknown + 1
     chances = np.full((kinds, len(languages)), 1 / kinds)
     for _ in range(ROUNDS):
@@ -180,10 +213,15 @@ def identify_languages(docs: DataFrame, examples: DataFrame, pieces: list[str],
             letters = np.fromiter((w.isalpha() or any(map(str.isalpha, w)) for w in texts), bool, len(texts))
             logs = np.zeros((len(texts), len(languages)))
             if languages:
-                runs = [(i, run) for i, w in enumerate(texts) for run in (split_long(w) if len(w) > WORD_CHARS else (w,))]
-                owner = np.fromiter((i for i, _ in runs), np.int64, len(runs))
-                for rows, words, size in by_length([run for _, run in runs]):
-                    np.add.at(logs, owner[rows], np.log(reader.forward(reader.pieces(words, size), table)[size] + 1e-300))
+                marked = ["▁" + w for w in texts]
+                long = np.fromiter((len(w) > WORD_CHARS for w in marked), bool, len(marked))
+                short = np.flatnonzero(~long)
+                for rows, words, size in by_length([marked[i] for i in short]):
+                    logs[short[rows]] = np.log(reader.forward(reader.pieces(words, size), table)[size])
+                long = sorted(np.flatnonzero(long), key=lambda i: len(marked[i]))
+                for low in range(0, len(long), LONG_WORDS):
+                    rows = long[low:low + LONG_WORDS]
+                    logs[rows] = reader.log_sums([marked[i] for i in rows], table)
             sums = np.concatenate([np.zeros((1, len(languages))), np.cumsum(logs[word], axis=0)])
             any_letter = np.concatenate([[0], np.cumsum(letters[word])])
             each = sums[part.bounds[1:]] - sums[part.bounds[:-1]] + prior
