@@ -19,7 +19,7 @@ from regioncast import config
 from regioncast.functions import abs_pct_error
 from regioncast.operators import ahead, boosting, catalog, cleaning, features, metrics, monthly_seasonal, refinement, regions, seasonal, series, smoothing
 from regioncast.plans import forecast as fc
-from regioncast.plans import incremental, monthly_models, training, tuning
+from regioncast.plans import accuracy, incremental, monthly_models, training, tuning
 from regioncast.plans.stages import run_forecast_stages as run_stages
 from regioncast.session import checkpoint_root, cut_lineage, new_work_dir
 from regioncast.sources import layout, tables
@@ -320,6 +320,18 @@ def causal_forecast_evaluation(spark: SparkSession, data_dir: str, model_dir: st
     return training.evaluate_models(splits, model_dir)
 
 
+def forecast_bands(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test-month forecasts with the range that the real count falls into nine times in ten."""
+    params = boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    return accuracy.forecast_ranges(fc.features_for(spark, data_dir, causal=True), params, model_dir or new_work_dir(spark, "band_models"))
+
+
+def feature_group_ablation(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Test-month error per region when the trees do without one group of features."""
+    params = boosting.resolve_params(fc.table(spark, data_dir, "tuning_results"))
+    return accuracy.errors_without(fc.features_for(spark, data_dir, causal=True), params, model_dir or new_work_dir(spark, "ablation_models"))
+
+
 def _causal_forecasts(spark: SparkSession, data_dir: str, model_dir: str | None):
     """(demand series, causal feature rows, function adding what forecasts need, trees); fits only if ``model_dir`` has no models."""
     model_dir = model_dir or new_work_dir(spark, "causal_models")
