@@ -1,10 +1,11 @@
 """Exponential smoothing per region and the search for each region's smoothing factor.
 
 The recurrence s0 = y0, st = a*yt + (1-a)*s(t-1) has no window-frame form, but it can be cut anywhere: over a stretch of n rows
-it is the linear map s -> (1-a)^n * s + b. A series is therefore cut into stretches of four weeks, which many tasks work on at
-once. A first pass finds every stretch's map, the maps are applied in order of time to find where each stretch starts, and a second pass
-runs the recurrence inside the stretches. A task never holds more than one stretch, however long the series is. All smoothing factors of the
-grid go through together as a vector.
+it is the linear map s -> end + (1-a)^n * (s - first), where end is what the rows alone lead to from their first value.
+A series is therefore cut into stretches of four weeks, which many tasks work on at once. A first pass finds every stretch's
+map, the maps are applied in order of time to find where each stretch starts, and a second pass runs the recurrence inside
+the stretches. A task never holds more than one stretch, however long the series is. All smoothing factors of the grid go
+through together as a vector.
 """
 
 from __future__ import annotations
@@ -57,19 +58,19 @@ def _starts(stretches: DataFrame, alphas: np.ndarray, key: str, ts: str, value:
 
     def as_map(rows: pd.DataFrame) -> pd.DataFrame:
         y = rows.sort_values(ts)[value].to_numpy(np.float64)
-        weights = alphas * (1.0 - alphas) ** np.arange(len(y) - 1, -1, -1)[:, None]
-        return pd.DataFrame({key: rows[key].iloc[:1], "_stretch": rows["_stretch"].iloc[:1], "first": y[:1], "size": [len(y)], "added": [y @ weights]})
+        return pd.DataFrame({key: rows[key].iloc[:1], "_stretch": rows["_stretch"].iloc[:1], "first": y[:1], "size": [len(y)],
+                             "end": [ewma_matrix(y, alphas)[-1]]})
 
     def in_order(maps: pd.DataFrame) -> pd.DataFrame:
         maps = maps.sort_values("_stretch")
         before, starts = np.full(len(alphas), maps["first"].iloc[0]), []
-        for size, added in zip(maps["size"], maps["added"], strict=True):
+        for first, size, end in zip(maps["first"], maps["size"], maps["end"], strict=True):
             starts.append(before if starts else None)
-            before = (1.0 - alphas) ** size * before + added
+            before = end + (1.0 - alphas) ** size * (before - first)
         return maps[[key, "_stretch"]].assign(before=starts)
 
     maps = stretches.select(key, "_stretch", ts, value).groupBy(key, "_stretch").applyInPandas(
-        as_map, f"{key} int, _stretch int, first double, size long, added array<double>")
+        as_map, f"{key} int, _stretch int, first double, size long, end array<double>")
     return maps.groupBy(key).applyInPandas(in_order, f"{key} int, _stretch int, before array<double>")
 
 
