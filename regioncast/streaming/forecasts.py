@@ -37,7 +37,8 @@ def partial_counts(trips: DataFrame) -> DataFrame:
         held = None
         for batch in batches:
             rows = pa.Table.from_batches([batch])
-            rows = rows if held is None else pa.concat_tables([held, rows])
+            # Sums may be null to Arrow, while the ones of the next batch may not.
+            rows = rows if held is None else pa.concat_tables([held, rows], promote_options="default")
             held = rows.group_by(["region", TS]).aggregate([("trips", "sum")]).rename_columns(["region", TS, "trips"])
         if held is not None:
             yield from held.to_batches()

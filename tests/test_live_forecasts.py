@@ -24,6 +24,19 @@ def test_late_and_early_counts_move_the_first_change():
     assert (start, trips.tolist(), changed) == (9, [1, 4, 1, 2, 0, 0, 7], 0)
 
 
+def test_trips_of_many_arrow_batches_are_counted_together(spark):
+    begin = dt.datetime(2016, 1, 30)
+    trips = spark.createDataFrame([(i % 2, begin + dt.timedelta(minutes=i % 45)) for i in range(90)], f"region int, {TS} timestamp_ntz").coalesce(1)
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        found = forecasts.partial_counts(trips).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(map(tuple, found)) == [(r, begin + dt.timedelta(minutes=15 * b), 15) for r in (0, 1) for b in range(3)]
+
+
 def test_live_forecasts_equal_batch_features_and_models(spark, tmp_path):
     rng = np.random.default_rng(3)
     begin = dt.datetime(2016, 1, 30, 22, 0)
