@@ -1,8 +1,8 @@
 """Refines region centres on all trips without going through all trips at every step.
 
 Trips are summed once into small map cells. At each step a cell that lies wholly nearer to one centre than to any other moves as one
-sum. Only cells near a border between regions need their trips looked at, one by one; these are kept at hand and are read again from
-the table only when the borders have moved past them. Steps and centres are those of plain k-means refinement.
+sum. Only the trips of cells that a border between regions crosses, at this step or the one before, are looked at one by one. Steps
+and centres are those of plain k-means refinement.
 """
 
 from __future__ import annotations
@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from regioncast.operators import regions
 
-CELL_DEGREES = 0.002
-#: How much nearer (in squared z-distance) the own centre must be for a cell's trips not to be kept at hand.
-SLACK = 0.1
+CELL_DEGREES = 0.001
+#: How much nearer (in squared z-distance) the own centre must be for a cell to count as wholly inside its region.
 SAFE = 1e-9
 
 
 def cell_sums(trips: DataFrame) -> DataFrame:
     """Per map cell its trips, the sums of their points and the box that holds them."""
-    return trips.groupBy("cell_x", "cell_y").agg(
+    return trips.groupBy("cell").agg(
         F.count("*").alias("n"), F.sum("z_lon").alias("x"), F.sum("z_lat").alias("y"),
         F.min("z_lon").alias("x0"), F.max("z_lon").alias("x1"), F.min("z_lat").alias("y0"), F.max("z_lat").alias("y1"))
 
@@ -49,15 +48,18 @@ def owners(cells: dict[str, np.ndarray], centres: np.ndarray) -> tuple[np.ndarra
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Position of each point's nearest centre; of equally near ones the first."""
     out = np.empty(len(points), np.int64)
-    step = max(1, (1 << 20) // len(centres))
+    step = max(1, (1 << 17) // len(centres))
     for low in range(0, len(points), step):
-        part = points[low:low + step, None] - centres
-        out[low:low + step] = np.argmin(part[:, :, 0] ** 2 + part[:, :, 1] ** 2, axis=1)
+        x, y = points[low:low + step].T
+        out[low:low + step] = np.argmin((x[:, None] - centres[:, 0]) ** 2 + (y[:, None] - centres[:, 1]) ** 2, axis=1)
     return out
 
 
-def _sums_by_trip(near: DataFrame, centres: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Trips, sums of both coordinates and trips that changed region, per centre, over single trips."""
+def _sums_by_trip(trips: DataFrame, centres: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Trips, sums of both coordinates and trips that changed region, per centre, over single trips.
+
+    Every task sends one row, so no shuffle is needed.
+    """
     def add(batches):
         total = np.zeros((len(centres), 4))
         for batch in batches:
@@ -65,13 +67,10 @@ def _sums_by_trip(near: DataFrame, centres: np.ndarray, before: np.ndarray) -> n
             label = _nearest(points, centres)
             moved = label != _nearest(points, before)
             total += np.stack([np.bincount(label, w, len(centres)) for w in (np.ones(len(label)), *points.T, moved)], axis=1)
-        yield pa.RecordBatch.from_pydict({"label": pa.array(np.arange(len(centres)))} | {c: pa.array(total[:, i]) for i, c in enumerate("nxym")})
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total.ravel()])})
 
-    rows = near.mapInArrow(add, "label long, n double, x double, y double, m double").groupBy("label").agg(*[F.sum(c).alias(c) for c in "nxym"]).collect()
-    out = np.zeros((len(centres), 4))
-    for r in rows:
-        out[r.label] = r.n, r.x, r.y, r.m
-    return out
+    parts = trips.select("z_lon", "z_lat").mapInArrow(add, "total array<double>").collect()
+    return sum((np.array(r.total) for r in parts), np.zeros(len(centres) * 4)).reshape(-1, 4)
 
 
 def refine_centres(trips: DataFrame, centres: DataFrame, scaler: DataFrame, max_steps: int = 100, cell_degrees: float = CELL_DEGREES) -> DataFrame:
@@ -83,26 +82,22 @@ def refine_centres(trips: DataFrame, centres: DataFrame, scaler: DataFrame, max_
     Returns region, center_lon, center_lat, the trips of the last assignment, and steps.
     """
     spark = trips.sparkSession
-    cell = {name: F.floor(F.col(c) / F.lit(cell_degrees)) for name, c in zip(("cell_x", "cell_y"), regions.POINT_COLUMNS, strict=True)}
-    points = regions.standardized(trips.select(*regions.POINT_COLUMNS), scaler).withColumns(cell).select("cell_x", "cell_y", "z_lon", "z_lat")
+    column, row = (F.floor(F.col(c) / F.lit(cell_degrees)) for c in regions.POINT_COLUMNS)
+    points = regions.standardized(trips.select(*regions.POINT_COLUMNS), scaler).select((column * (1 << 32) + row).alias("cell"), "z_lon", "z_lat")
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     start = regions.centres_in_z(centres, scaler)
     ids, now = [r for r, _, _ in start], np.array([c[1:] for c in start], float)
     table = cell_sums(points).toPandas()
     cells = {c: table[c].to_numpy() for c in table.columns}
-    kept, near, before, owned_before = np.zeros(len(table), bool), None, now, None
+    before, owned_before = now, None
     steps = 0
     while steps < max_steps:
         steps += 1
         own, lead = owners(cells, now)
         open_ = lead < SAFE if owned_before is None else (lead < SAFE) | (owned_before[1] < SAFE)
-        if near is None or (open_ & ~kept).any():
-            if near is not None:
-                near.unpersist()
-            kept = open_ | (lead < SLACK)
-            wanted = spark.createDataFrame(table.loc[kept, ["cell_x", "cell_y"]], "cell_x long, cell_y long")
-            near = points.join(F.broadcast(wanted), ["cell_x", "cell_y"]).select("z_lon", "z_lat").persist(StorageLevel.MEMORY_AND_DISK)
-        whole = ~kept
-        total = _sums_by_trip(near, now, before)
+        crossed = spark.createDataFrame(table.loc[open_, ["cell"]], "cell long")
+        total = _sums_by_trip(points.join(F.broadcast(crossed), "cell"), now, before)
+        whole = ~open_
         moved = np.zeros(len(table)) if owned_before is None else np.where(own != owned_before[0], cells["n"], 0)
         total += np.stack([np.bincount(own[whole], w[whole], len(now)) for w in (cells["n"], cells["x"], cells["y"], moved)], axis=1)
         counts, sums = total[:, 0], total[:, 1:3]
@@ -110,7 +105,7 @@ def refine_centres(trips: DataFrame, centres: DataFrame, scaler: DataFrame, max_
             break
         before, owned_before = now, (own, lead)
         now = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], now)
-    near.unpersist()
+    points.unpersist()
     degrees = regions.degrees(now.tolist(), scaler)
     rows = [(region, float(lon), float(lat), int(n), steps) for region, (lon, lat), n in zip(ids, degrees, counts.tolist(), strict=True)]
     return spark.createDataFrame(rows, "region int, center_lon double, center_lat double, trips bigint, steps int")

@@ -140,6 +140,16 @@ def test_refinement_takes_the_steps_of_plain_k_means(spark):
         assert np.allclose([(r.center_lon, r.center_lat) for r in got], now)
 
 
+def test_refinement_looks_only_at_trips_beside_a_border(spark, monkeypatch):
+    looked_at, sums = [], refinement._sums_by_trip
+    monkeypatch.setattr(refinement, "_sums_by_trip", lambda trips, *now: looked_at.append(trips.count()) or sums(trips, *now))
+    pts = [(0.0005, 0.0005)] * 50 + [(0.2505, 0.0005)] * 50 + [(0.1244, 0.0005), (0.1246, 0.0005)]
+    df = spark.createDataFrame(pts, "pickup_longitude double, pickup_latitude double")
+    start = spark.createDataFrame([(0, 0.0, 0.0), (1, 0.249, 0.0)], regions.CENTRES_SCHEMA)
+    got = refinement.refine_centres(df, start, _unit_scaler(spark)).orderBy("region").collect()
+    assert [r.trips for r in got] == [52, 50] and looked_at[0] == 2 and max(looked_at) <= 2
+
+
 # ---- series -----------------------------------------------------------------------------------
 
 def _events(spark, rows):
