@@ -37,6 +37,29 @@ def test_vector_groups_match_all_pairs(spark):
     assert neighbours.near_vectors(table.where("vec_id < 0")).count() == 0
 
 
+def test_branches_in_blocks_and_tiles_count_every_link_once(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    base = random.normal(size=(30, 16))
+    vectors = np.repeat(base, 4, axis=0) + random.normal(size=(120, 16)) * 0.1
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.9
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 40 * 16)
+    monkeypatch.setattr(neighbours, "TILE_ROWS", 7)
+    found = {r.vec_id: r for r in neighbours.near_vectors(table, leaf_rows=4, spill=0.8).collect()}
+    assert [found[i].n_links for i in range(len(near))] == (near.sum(axis=1) - 1).tolist()
+    assert [found[i].component_id for i in range(len(near))] == neighbours.local_roots(len(near), *np.nonzero(near)).tolist()
+
+
+def test_vectors_travel_once_to_each_branch(spark, monkeypatch):
+    sent, repartition = [], type(spark.range(1)).repartition
+    monkeypatch.setattr(type(spark.range(1)), "repartition", lambda rows, *by: sent.append(rows.count()) or repartition(rows, *by))
+    vectors = np.random.default_rng(5).normal(size=(400, 16)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert neighbours.near_vectors(table, leaf_rows=25).count() == 400
+    assert sent == [400 * neighbours.TREES]
+
+
 def test_deep_trees_find_most_near_pairs_in_leaves_that_stay_small():
     """Trees far deeper than their sample can fit: pairs just within the threshold still meet, at any dimension."""
     for size in (16, 128):
