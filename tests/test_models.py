@@ -110,6 +110,15 @@ def test_spark_forecast_equals_the_model_formula(spark):
     assert len(m["changepoints"]) == 25 and len(m["betas"]) == 34
 
 
+def test_a_seasonal_forecast_does_not_depend_on_the_rows_beside_it():
+    hours = np.datetime64("2016-01-01", "ns") + np.arange(1000) * np.timedelta64(1, "h")
+    model = seasonal.fit_series(hours, 50 + 20 * np.sin(np.arange(1000) / 24 * 2 * np.pi) + np.random.default_rng(1).normal(size=1000))
+    together = seasonal.predict_series(model, hours)
+    for size in (1, 3, 7, 64):
+        apart = np.concatenate([seasonal.predict_series(model, hours[low:low + size]) for low in range(0, 1000, size)])
+        assert (apart == together).all()
+
+
 def test_reloaded_models_predict_exactly_as_the_originals(spark, small_dir):
     from regioncast.plans import jobs
 
