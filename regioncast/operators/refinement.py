@@ -8,6 +8,7 @@ and centres are those of plain k-means refinement.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -73,24 +74,23 @@ def _sums_by_trip(trips: DataFrame, centres: np.ndarray, before: np.ndarray) ->
     return sum((np.array(r.total) for r in parts), np.zeros(len(centres) * 4)).reshape(-1, 4)
 
 
-def refine_centres(trips: DataFrame, centres: DataFrame, scaler: DataFrame, max_steps: int = 100, cell_degrees: float = CELL_DEGREES) -> DataFrame:
-    """Alternate between giving each trip to its nearest centre and moving each centre to the mean of its trips.
+def by_cell(trips: DataFrame, scaler: DataFrame, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """The standardised pickup points of ``trips`` with the map cell that each lies in."""
+    column, row = (F.floor(F.col(c) / F.lit(cell_degrees)) for c in regions.POINT_COLUMNS)
+    return regions.standardized(trips.select(*regions.POINT_COLUMNS), scaler).select((column * (1 << 32) + row).alias("cell"), "z_lon", "z_lat")
 
-    Stops when a step changes no trip's region, or after ``max_steps`` steps. Region ids stay; a centre without trips stays put; a trip
-    between equally near centres goes to the lower id. Cells are bounded by the area that the trips cover, not by their number.
 
-    Returns region, center_lon, center_lat, the trips of the last assignment, and steps.
+def settle(points: DataFrame, table: pd.DataFrame, now: np.ndarray, max_steps: int, tol: float | None = None) -> tuple[np.ndarray, np.ndarray, int, float]:
+    """Steps of k-means from the centres ``now`` over ``points``, whose ``cell_sums`` are ``table``.
+
+    Stops when a step changes no trip's region, after ``max_steps`` steps or, with ``tol``, once no centre moves farther than that.
+    Returns the centres, their trips, the steps, and the cost of the last assignment less the points' sum of squares, which is the
+    same for all centres.
     """
-    spark = trips.sparkSession
-    column, row = (F.floor(F.col(c) / F.lit(cell_degrees)) for c in regions.POINT_COLUMNS)
-    points = regions.standardized(trips.select(*regions.POINT_COLUMNS), scaler).select((column * (1 << 32) + row).alias("cell"), "z_lon", "z_lat")
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    start = regions.centres_in_z(centres, scaler)
-    ids, now = [r for r, _, _ in start], np.array([c[1:] for c in start], float)
-    table = cell_sums(points).toPandas()
+    spark = points.sparkSession
     cells = {c: table[c].to_numpy() for c in table.columns}
     before, owned_before = now, None
-    steps = 0
+    counts, steps, cost = np.zeros(len(now)), 0, 0.0
     while steps < max_steps:
         steps += 1
         own, lead = owners(cells, now)
@@ -101,11 +101,28 @@ def refine_centres(trips: DataFrame, centres: DataFrame, scaler: DataFrame, max_
         moved = np.zeros(len(table)) if owned_before is None else np.where(own != owned_before[0], cells["n"], 0)
         total += np.stack([np.bincount(own[whole], w[whole], len(now)) for w in (cells["n"], cells["x"], cells["y"], moved)], axis=1)
         counts, sums = total[:, 0], total[:, 1:3]
+        cost = float((counts * (now ** 2).sum(axis=1) - 2 * (now * sums).sum(axis=1)).sum())
         if owned_before is not None and total[:, 3].sum() == 0:
             break
         before, owned_before = now, (own, lead)
         now = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], now)
+        if tol is not None and np.hypot(*(now - before).T).max() <= tol:
+            break
+    return now, counts, steps, cost
+
+
+def refine_centres(trips: DataFrame, centres: DataFrame, scaler: DataFrame, max_steps: int = 100, cell_degrees: float = CELL_DEGREES) -> DataFrame:
+    """Alternate between giving each trip to its nearest centre and moving each centre to the mean of its trips.
+
+    Stops when a step changes no trip's region, or after ``max_steps`` steps. Region ids stay; a centre without trips stays put; a trip
+    between equally near centres goes to the lower id. Cells are bounded by the area that the trips cover, not by their number.
+
+    Returns region, center_lon, center_lat, the trips of the last assignment, and steps.
+    """
+    points = by_cell(trips, scaler, cell_degrees).persist(StorageLevel.MEMORY_AND_DISK)
+    start = regions.centres_in_z(centres, scaler)
+    now, counts, steps, _ = settle(points, cell_sums(points).toPandas(), np.array([c[1:] for c in start], float), max_steps)
     points.unpersist()
     degrees = regions.degrees(now.tolist(), scaler)
-    rows = [(region, float(lon), float(lat), int(n), steps) for region, (lon, lat), n in zip(ids, degrees, counts.tolist(), strict=True)]
-    return spark.createDataFrame(rows, "region int, center_lon double, center_lat double, trips bigint, steps int")
+    rows = [(region, float(lon), float(lat), int(n), steps) for (region, _, _), (lon, lat), n in zip(start, degrees, counts.tolist(), strict=True)]
+    return trips.sparkSession.createDataFrame(rows, "region int, center_lon double, center_lat double, trips bigint, steps int")

@@ -150,6 +150,22 @@ def test_refinement_looks_only_at_trips_beside_a_border(spark, monkeypatch):
     assert [r.trips for r in got] == [52, 50] and looked_at[0] == 2 and max(looked_at) <= 2
 
 
+def test_fitting_regions_equals_k_means_but_looks_only_at_trips_beside_borders(spark, monkeypatch):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    looked_at, sums = [], refinement._sums_by_trip
+    monkeypatch.setattr(refinement, "_sums_by_trip", lambda trips, *now: looked_at.append(trips.count()) or sums(trips, *now))
+    rng = np.random.default_rng(11)
+    df = spark.createDataFrame(rng.normal(0, 0.05, (3000, 2)).tolist(), "pickup_longitude double, pickup_latitude double")
+    got = regions.fit_regions(df, _unit_scaler(spark), k=5, seed=42, max_iter=8).orderBy("region").collect()
+    vectors = VectorAssembler(inputCols=df.columns, outputCol="features").transform(df)
+    plain = [KMeans(k=5, seed=42 + i, maxIter=8, tol=1e-6).fit(vectors) for i in range(3)]
+    best = min(plain, key=lambda model: model.summary.trainingCost)
+    assert np.allclose([(r.center_lon, r.center_lat) for r in got], sorted(map(tuple, best.clusterCenters())), atol=1e-9)
+    assert looked_at and max(looked_at) < 600
+
+
 # ---- series -----------------------------------------------------------------------------------
 
 def _events(spark, rows):
