@@ -8,8 +8,6 @@ high bits of larger values follow as exceptions (position, value). An index hold
 from __future__ import annotations
 
 import os
-import sys
-import types
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -19,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,13 +133,15 @@ class WordEncoder:
             yield self.ids[np.repeat(self.starts[own] - ends[:-1], sizes) + np.arange(ends[-1])], ends[part.bounds]
 
 
-def worker_encoder(definition: str) -> WordEncoder:
-    """This Python process's encoder, so that the tasks a worker runs one after another share the words they learn."""
-    held = sys.modules.setdefault("regioncast_worker_encoders", types.ModuleType("regioncast_worker_encoders")).__dict__
-    key = f"{zlib.crc32(definition.encode())}-{len(definition)}"
-    if key not in held:
-        held[key] = WordEncoder(definition)
-    return held[key]
+def worker_encoder(definition: Broadcast) -> WordEncoder:
+    """This Python process's encoder, so that the tasks a worker runs one after another share the words they learn.
+
+    It is kept with the worker's copy of the broadcast, which Spark drops at the first task that does not use it. Later jobs
+    thus get the memory back.
+    """
+    if not hasattr(definition, "encoder"):
+        definition.encoder = WordEncoder(definition.value)
+    return definition.encoder
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, bytes]:
@@ -207,7 +208,7 @@ def write_token_blocks(docs: DataFrame, folder: str, definition: str, end_id: in
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
-        encoder, shard = worker_encoder(shared.value), TaskContext.get().partitionId()
+        encoder, shard = worker_encoder(shared), TaskContext.get().partitionId()
         before = segment = size = 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
@@ -275,7 +276,7 @@ def token_counts(docs: DataFrame, definition: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches):
-        encoder = worker_encoder(shared.value)
+        encoder = worker_encoder(shared)
         for batch in batches:
             sizes = [np.diff(bounds) + 1 for _, bounds in encoder.encode(batch.column(1))]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "n_tokens": pa.array(np.concatenate([*sizes, np.empty(0, np.int64)]))})
