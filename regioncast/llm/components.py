@@ -10,6 +10,7 @@ from regioncast.session import cut_lineage
 
 
 BROADCAST_ROWS = 1_000_000
+LOWEST_FIRST = 2
 
 
 def if_small(keys: DataFrame) -> DataFrame:
@@ -33,18 +34,16 @@ def local_roots(count: int, one: np.ndarray, two: np.ndarray) -> np.ndarray:
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b); component is the smallest node reachable.
 
-    Every round each node moves to the neighbour of lowest random rank and the edges follow, so the
-    graph shrinks by a constant factor whatever its shape. A hub is only ever one partial minimum
-    per task. Nulls must not occur; loops and repeated edges are harmless; no edges give no rows.
+    Every round each node moves to a neighbour and the edges follow. In the first two rounds that is the lowest node,
+    which settles stars around their lowest node at once; later it is the one of lowest random rank, so the graph shrinks by
+    a constant factor whatever its shape. A hub is only ever one partial minimum per task. Nulls must not occur; loops and
+    repeated edges are harmless; no edges give no rows.
     """
     edges = cut_lineage(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     homes, rounds = [], 0
     while not edges.where("a <> b").isEmpty():
-        rank = lambda c: F.struct(F.xxhash64(F.lit(rounds), F.col(c)).alias("r"), F.col(c).alias("v"))
-        both = edges.select(F.col("a").alias("node"), rank("a").alias("to")).unionAll(
-            edges.select(F.col("a").alias("node"), rank("b").alias("to"))).unionAll(
-            edges.select(F.col("b").alias("node"), rank("a").alias("to"))).unionAll(
-            edges.select(F.col("b").alias("node"), rank("b").alias("to")))
+        rank = lambda c: F.struct((F.xxhash64(F.lit(rounds), F.col(c)) if rounds >= LOWEST_FIRST else F.col(c)).alias("r"), F.col(c).alias("v"))
+        both = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(rank("a"), rank("b")).alias("to"))
         home = cut_lineage(both.groupBy("node").agg(F.min("to").getField("v").alias("home")))
         homes.append(home)
         edges = cut_lineage(

@@ -249,7 +249,7 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, words: int, percen
 
     sets = cut_lineage(docs.select("doc_id", "text").join(if_small(cells.select("doc_id").distinct()), "doc_id", "left_semi")
                        .mapInArrow(shingle, "doc_id long, shingles array<long>"))
-    done, cells = [], _with_size(cells)
+    done, cells = [], cut_lineage(_with_size(cells))
     for _ in range(MAX_SPLITS):
         large = cells.where(F.col("members") > cell_rows)
         if large.isEmpty():
@@ -260,11 +260,13 @@ def near_duplicate_links(docs: DataFrame, members: DataFrame, words: int, percen
         useful = (parts.groupBy(F.col("parent").alias("cell")).agg(F.count("*").alias("placed"))
                   .join(large.select("cell", "members").distinct(), "cell").where("placed <= 2 * members").select("cell"))
         done.append(_blocks(large.join(useful, "cell", "left_anti"), cell_rows))
-        cells = _with_size(parts.join(useful.withColumnRenamed("cell", "parent"), "parent", "left_semi").select("cell", "doc_id"))
+        inside = parts.join(useful.withColumnRenamed("cell", "parent"), "parent", "left_semi").select("cell", "doc_id")
+        cells = cut_lineage(_with_size(inside))
     done += [_blocks(cells.where(F.col("members") > cell_rows), cell_rows), cells.where(F.col("members") <= cell_rows).select("cell", "doc_id")]
     leaves = done[0]
     for more in done[1:]:
         leaves = leaves.unionAll(more)
+    leaves = cut_lineage(leaves)
 
     def compare(batches):
         for _, held in _regions(batches, 1):
