@@ -102,7 +102,11 @@ class WordEncoder:
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of consecutive texts, and the bounds of each text in them; null texts are empty."""
+        """Ids of consecutive texts, and the bounds of each text in them; null texts are empty.
+
+        Arrow keeps the memory of columns read before, by earlier jobs too; it goes back to the system first.
+        """
+        pa.default_memory_pool().release_unused()
         whole = np.full(len(column), not self.by_word)
         for mark in self.marks if self.by_word else ():
             whole |= pc.match_substring(column, mark).fill_null(False).to_numpy(zero_copy_only=False)
